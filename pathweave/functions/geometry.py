@@ -100,7 +100,8 @@ def measured(line: Column) -> Column:
     zipped = F.zip_with(
         line, running, lambda p, m: F.struct(p["x"].alias("x"), p["y"].alias("y"), m.alias("m"))
     )
-    return F.when(F.size(line) == 0, line.cast("array<struct<x:double,y:double,m:double>>")).otherwise(zipped)
+    empty = F.array().cast("array<struct<x:double,y:double,m:double>>")
+    return F.when(F.size(line) == 0, empty).otherwise(zipped)
 
 
 def segments(mline: Column) -> Column:
