@@ -24,6 +24,16 @@ def lit(v) -> Column:
     return F.lit(v)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark does not share repeated subexpressions inside higher-order
+    functions, so binding a value keeps expression trees (and the work per
+    row) linear instead of multiplying at every reuse.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def rnd(c: Column, digits: int) -> Column:
     """Round half to even on the binary value: ``rint(c * 10^d) / 10^d``."""
     scale = float(10**digits)
@@ -91,6 +101,10 @@ def haversine_length(line: Column) -> Column:
 
 def measured(line: Column) -> Column:
     """Attach the running length ``m`` to every vertex."""
+    return let(line, _measured)
+
+
+def _measured(line: Column) -> Column:
     lens = segment_lengths(line)
     running = F.aggregate(
         lens,
@@ -106,6 +120,10 @@ def measured(line: Column) -> Column:
 
 def segments(mline: Column) -> Column:
     """Segments of a measured line, with their true Euclidean length."""
+    return let(mline, _segments)
+
+
+def _segments(mline: Column) -> Column:
     k = n_segments(mline)
     return F.transform(
         F.zip_with(
@@ -142,6 +160,10 @@ def closest_point(segs: Column, px: Column, py: Column) -> Column:
     cross product of that segment's direction with (p - segment start).
     Null for an empty segment array.
     """
+    return let(F.struct(segs.alias("s"), px.alias("x"), py.alias("y")), lambda b: _closest(b["s"], b["x"], b["y"]))
+
+
+def _closest(segs: Column, px: Column, py: Column) -> Column:
     staged = F.transform(segs, lambda s: _project_on_segment(s, px, py))
 
     def finish(r: Column) -> Column:
@@ -168,6 +190,10 @@ def point_at(mline: Column, m: Column) -> Column:
     At or below 0 the first vertex, at or beyond the end the last vertex, on a
     vertex exactly that vertex; otherwise interpolated on the holding segment.
     """
+    return let(F.struct(mline.alias("l"), m.alias("m")), lambda b: _point_at(b["l"], b["m"]))
+
+
+def _point_at(mline: Column, m: Column) -> Column:
     k = n_segments(mline)
     first = F.element_at(mline, 1)
     last = F.element_at(mline, -1)
@@ -175,18 +201,17 @@ def point_at(mline: Column, m: Column) -> Column:
         F.zip_with(F.slice(mline, 1, k), F.slice(mline, 2, k), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
         lambda ab: (ab["a"]["m"] <= m) & (m < ab["b"]["m"]),
     )
-    h = F.get(holders, 0)
-    a = h["a"]
-    b = h["b"]
-    span = b["m"] - a["m"]
-    t = (m - a["m"]) / span
-    inner = point(a["x"] + t * (b["x"] - a["x"]), a["y"] + t * (b["y"] - a["y"]))
-    at_vertex = point(a["x"], a["y"])
+
+    def inner(h: Column) -> Column:
+        a = h["a"]
+        b = h["b"]
+        t = (m - a["m"]) / (b["m"] - a["m"])
+        return point(a["x"] + t * (b["x"] - a["x"]), a["y"] + t * (b["y"] - a["y"]))
+
     return (
         F.when(m <= first["m"], point(first["x"], first["y"]))
         .when(m >= last["m"], point(last["x"], last["y"]))
-        .when(m == a["m"], at_vertex)
-        .otherwise(inner)
+        .otherwise(let(F.get(holders, 0), inner))
     )
 
 
@@ -196,11 +221,18 @@ def substring(mline: Column, m0: Column, m1: Column) -> Column:
     Keeps original vertices strictly inside the span and adds the two end
     points; an end on a vertex adds no extra vertex.
     """
+    return let(
+        F.struct(mline.alias("l"), m0.alias("m0"), m1.alias("m1")),
+        lambda b: _substring(b["l"], b["m0"], b["m1"]),
+    )
+
+
+def _substring(mline: Column, m0: Column, m1: Column) -> Column:
     inside = F.transform(
         F.filter(mline, lambda v: (v["m"] > m0) & (v["m"] < m1)),
         lambda v: point(v["x"], v["y"]),
     )
-    return F.concat(F.array(point_at(mline, m0)), inside, F.array(point_at(mline, m1)))
+    return F.concat(F.array(_point_at(mline, m0)), inside, F.array(_point_at(mline, m1)))
 
 
 def split_at(mline: Column, cuts: Column) -> Column:
@@ -208,15 +240,23 @@ def split_at(mline: Column, cuts: Column) -> Column:
 
     Returns ``array<line>``; with no cuts, the whole line as one piece.
     """
+    return let(F.struct(mline.alias("l"), cuts.alias("c")), lambda b: _split_at(b["l"], b["c"]))
+
+
+def _split_at(mline: Column, cuts: Column) -> Column:
     total = line_total(mline)
-    bounds = F.concat(F.array(F.lit(0.0)), F.coalesce(cuts, F.array().cast("array<double>")), F.array(total))
-    n = F.size(bounds) - 1
+    empty = F.array().cast("array<double>")
+    bounds = F.concat(F.array(F.lit(0.0)), F.coalesce(cuts, empty), F.array(total))
+
+    def pieces(bs: Column) -> Column:
+        n = F.size(bs) - 1
+        return F.transform(
+            F.sequence(F.lit(0), n - 1),
+            lambda i: _substring(mline, F.get(bs, i), F.get(bs, i + 1)),
+        )
+
     whole = F.transform(mline, lambda v: point(v["x"], v["y"]))
-    pieces = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: substring(mline, F.get(bounds, i), F.get(bounds, i + 1)),
-    )
-    return F.when(n <= 1, F.array(whole)).otherwise(pieces)
+    return F.when(F.size(F.coalesce(cuts, empty)) == 0, F.array(whole)).otherwise(let(bounds, pieces))
 
 
 def strip_measure(mline: Column) -> Column:

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pathweave.functions.geometry import point
+from pathweave.functions.geometry import let, point
 
 # WGS84 ellipsoid and UTM constants.
 A_AXIS = 6378137.0
@@ -75,14 +75,18 @@ def _false_northing(epsg: Column) -> Column:
 
 
 def _fwd_stage1(p: Column, lon0: Column) -> Column:
-    phi = F.radians(p["y"])
+    s = F.sin(F.radians(p["y"]))
+    tau = F.sinh(F.atanh(s) - F.lit(_E) * F.atanh(F.lit(_E) * s))
     lam = F.radians(p["x"] - lon0)
-    s = F.sin(phi)
-    tau_sinh = F.sinh(F.atanh(s) - F.lit(_E) * F.atanh(F.lit(_E) * s))
-    return F.struct(
-        F.atan2(tau_sinh, F.cos(lam)).alias("xi"),
-        F.asinh(F.sin(lam) / F.sqrt(tau_sinh * tau_sinh + F.cos(lam) * F.cos(lam))).alias("eta"),
-    )
+
+    def conformal(v: Column) -> Column:
+        t, c = v["t"], F.cos(v["l"])
+        return F.struct(
+            F.atan2(t, c).alias("xi"),
+            F.asinh(F.sin(v["l"]) / F.sqrt(t * t + c * c)).alias("eta"),
+        )
+
+    return let(F.struct(tau.alias("t"), lam.alias("l")), conformal)
 
 
 def _fwd_stage2(q: Column, fn: Column) -> Column:
@@ -106,13 +110,17 @@ def utm_point(p: Column, epsg: Column) -> Column:
 
 
 def _inv_stage1(p: Column, fn: Column) -> Column:
+    def series(v: Column) -> Column:
+        xi, eta = v["xi"], v["eta"]
+        sx, sy = xi, eta
+        for j, b in enumerate(_BETA, start=1):
+            sx = sx - F.lit(b) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
+            sy = sy - F.lit(b) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
+        return F.struct(sx.alias("xi"), sy.alias("eta"))
+
     xi = (p["y"] - fn) / F.lit(K0 * _RECT)
     eta = (p["x"] - F.lit(FALSE_EASTING)) / F.lit(K0 * _RECT)
-    sx, sy = xi, eta
-    for j, b in enumerate(_BETA, start=1):
-        sx = sx - F.lit(b) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-        sy = sy - F.lit(b) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-    return F.struct(sx.alias("xi"), sy.alias("eta"))
+    return let(F.struct(xi.alias("xi"), eta.alias("eta")), series)
 
 
 def _inv_stage2(q: Column, lon0: Column) -> Column:
