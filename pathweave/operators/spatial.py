@@ -162,3 +162,40 @@ def boxes_containing_points(
         & (F.col("_p.y") >= F.col("_b.miny") - w) & (F.col("_p.y") <= F.col("_b.maxy") + w)
     )
     return pairs.filter(inside).select(*point_keys, *line_keys)
+
+
+def nearest_lines(
+    points: DataFrame,
+    point_keys: list[str],
+    lines: DataFrame,
+    line_key: str,
+    point: str = "geometry",
+    start_radius: float = 16.0,
+    max_rounds: int = 40,
+) -> DataFrame:
+    """The closest line of its region for every point, with no distance limit.
+
+    Searches within a radius and doubles it for the points still unmatched;
+    any match found within radius r is the true nearest, because every line
+    closer than r is a candidate.  Ties go to the smallest line key.  Each
+    round reads the remaining points from a checkpoint so plans stay short.
+    Points of regions without lines give no row.
+    """
+    from pathweave.session import cut_lineage
+
+    has_lines = lines.select("region").distinct()
+    remaining = cut_lineage(points.select(*point_keys, "region", point).join(has_lines, "region", "left_semi"))
+    found = None
+    radius = start_radius
+    for _ in range(max_rounds):
+        near = points_near_lines(remaining, point_keys, lines, [line_key], radius, point=point)
+        best = near.groupBy(*point_keys).agg(F.min(F.struct("d2", line_key)).alias("_b")).select(
+            *point_keys, F.col("_b.d2").alias("d2"), F.col(f"_b.{line_key}").alias(line_key)
+        )
+        best = cut_lineage(best)
+        found = best if found is None else found.unionByName(best)
+        remaining = cut_lineage(remaining.join(best.select(*point_keys), point_keys, "left_anti"))
+        if remaining.limit(1).count() == 0:
+            return found
+        radius *= 2
+    raise RuntimeError(f"nearest search did not finish within {max_rounds} rounds")

@@ -14,6 +14,7 @@ from pathweave.functions import geometry as G
 from pathweave.functions import projection as P
 from pathweave.operators import clean as C
 from pathweave.operators import measure as M
+from pathweave.operators import spatial as SP
 from pathweave.operators import streets as S
 from pathweave.sources.tables import load
 
@@ -255,3 +256,97 @@ def street_junctions(spark: SparkSession, folder: str) -> DataFrame:
 def node_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Integer node keys of every street vertex."""
     return S.node_keys(streets(spark, folder))
+
+
+# ---------------------------------------------------------------- distance joins
+
+
+def _metric_sidewalk_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return sidewalks_m(spark, folder).filter(F.size("geometry") >= 2).select(
+        F.col("objectid").alias("sidewalk_objectid"), "region", "geometry"
+    )
+
+
+def _metric_ramp_points(spark: SparkSession, folder: str) -> DataFrame:
+    return ramps_m(spark, folder).select(F.col("objectid").alias("ramp_objectid"), "region", "geometry")
+
+
+def ramps_within_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """All (ramp, sidewalk) pairs of a region within 2 m."""
+    near = SP.points_near_lines(
+        _metric_ramp_points(spark, folder), ["ramp_objectid"], _metric_sidewalk_lines(spark, folder), ["sidewalk_objectid"], 2.0
+    )
+    return near.select("ramp_objectid", "sidewalk_objectid", F.sqrt("d2").alias("distance"))
+
+
+def nearest_sidewalk_per_ramp(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest sidewalk of its region for every ramp, without a distance limit."""
+    best = SP.nearest_lines(
+        _metric_ramp_points(spark, folder), ["ramp_objectid"], _metric_sidewalk_lines(spark, folder), "sidewalk_objectid"
+    )
+    return best.select("ramp_objectid", "sidewalk_objectid", F.sqrt("d2").alias("distance"))
+
+
+def snap_elevator_path_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Elevator paths with both ends moved onto the nearest sidewalk whose widened box holds them."""
+    paths = in_meters(spark, folder, elevator_paths(spark, folder), lines=["geometry"])
+    walks = _metric_sidewalk_lines(spark, folder)
+    g = F.col("geometry")
+    ends = paths.filter(F.size(g) >= 1).select(
+        "path_id", "region",
+        F.inline(F.array(
+            F.struct(F.lit(True).alias("is_start"), G.first_point(g).alias("p")),
+            F.struct(F.lit(False).alias("is_start"), G.last_point(g).alias("p")),
+        )),
+    )
+    cands = SP.boxes_containing_points(ends, ["path_id", "is_start"], walks, ["sidewalk_objectid"], 1.0, point="p")
+    scored = (
+        cands.join(ends, ["path_id", "is_start"])
+        .join(walks.select("sidewalk_objectid", F.col("geometry").alias("line")), "sidewalk_objectid")
+        .withColumn("_c", G.closest_point(G.segments(G.measured(F.col("line"))), F.col("p.x"), F.col("p.y")))
+    )
+    best = scored.groupBy("path_id", "is_start").agg(
+        F.min(F.struct(F.col("_c.d2"), F.col("sidewalk_objectid"), F.col("_c.x"), F.col("_c.y"))).alias("_b")
+    )
+    start = best.filter(F.col("is_start")).select("path_id", G.point(F.col("_b.x"), F.col("_b.y")).alias("q0"))
+    end = best.filter(~F.col("is_start")).select("path_id", G.point(F.col("_b.x"), F.col("_b.y")).alias("q1"))
+    rows = paths.join(start, "path_id", "left").join(end, "path_id", "left")
+    n = F.size(g)
+    moved = F.transform(
+        g,
+        lambda p, i: F.when((i == n - 1) & F.col("q1").isNotNull(), F.col("q1"))
+        .when((i == 0) & F.col("q0").isNotNull(), F.col("q0"))
+        .otherwise(p),
+    )
+    return rows.select(
+        "path_id",
+        P.lonlat_line(moved, F.col("epsg")).alias("geometry"),
+        F.col("q0").isNotNull().alias("start_snapped"),
+        F.col("q1").isNotNull().alias("end_snapped"),
+    )
+
+
+def split_sidewalks_at_path_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Sidewalks cut where elevator paths end on or near them; short pieces flagged flat."""
+    walks = sidewalks_m(spark, folder).filter(F.size("geometry") >= 2)
+    walks = walks.withColumn("_len", G.planar_length(F.col("geometry"))).filter(F.col("_len") > 0)
+    ends = distinct_path_ends(spark, folder).withColumn("_eid", F.struct("x", "y")).select(
+        "_eid", "region", G.point(F.col("x"), F.col("y")).alias("p")
+    )
+    near = SP.points_near_lines(ends, ["_eid"], walks.select("objectid", "region", "geometry"), ["objectid"], 0.1, point="p")
+    cuts = (
+        near.join(walks.select("objectid", "_len"), "objectid")
+        .filter((F.col("m") >= 0.01) & (F.col("m") < F.col("_len") - 0.01))
+        .groupBy("objectid")
+        .agg(F.array_sort(F.collect_set("m")).alias("cuts"))
+    )
+    pieces = M.split_at_measures(walks.select("objectid", "geometry", "region"), cuts, ["objectid"])
+    return pieces.select("objectid", "piece", "geometry", "length", (F.col("length") < 8).alias("flat"))
+
+
+def distinct_path_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rounded metric ends of elevator paths: region, x, y."""
+    paths = in_meters(spark, folder, elevator_paths(spark, folder), lines=["geometry"]).filter(F.size("geometry") >= 1)
+    g = F.col("geometry")
+    ends = paths.select("region", F.explode(F.array(G.first_point(g), G.last_point(g))).alias("p"))
+    return ends.select("region", G.rnd(F.col("p.x"), 3).alias("x"), G.rnd(F.col("p.y"), 3).alias("y")).distinct()

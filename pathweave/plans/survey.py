@@ -95,7 +95,7 @@ def rounded_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_line_ends(spark: SparkSession, folder: str) -> DataFrame:
     """Surveyed sidewalk parts in meters with their ends on a 0.1 m grid."""
-    return rounded_lines(spark, folder)
+    return rounded_lines(spark, folder).select("survey_id", "part", "geometry", "region")
 
 
 def find_end_touches(spark: SparkSession, folder: str) -> DataFrame:

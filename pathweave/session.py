@@ -23,11 +23,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
     Jobs that iterate (connected components, growing-radius nearest search)
-    cut their lineage with reliable checkpoints there.  The setting must be
-    made by whoever starts the session; a job never invents a local folder.
+    or reuse an intermediate many times cut their lineage with reliable
+    checkpoints.  The folder is the cluster's ``spark.checkpoint.dir``; when
+    the session names none, a ``_checkpoints`` folder under the session's
+    warehouse directory (shared storage on a cluster) is used instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,11 +37,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
-    return configured
+    return sc.getCheckpointDir() or configured
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
