@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pathweave.functions import geometry as G
 from pathweave.functions import projection as P
 from pathweave.operators import clean as C
+from pathweave.operators import drawing as D
 from pathweave.operators import measure as M
 from pathweave.operators import spatial as SP
 from pathweave.operators import streets as S
+from pathweave.session import cut_lineage
 from pathweave.sources.tables import load
 
 
@@ -350,3 +352,75 @@ def distinct_path_ends(spark: SparkSession, folder: str) -> DataFrame:
     g = F.col("geometry")
     ends = paths.select("region", F.explode(F.array(G.first_point(g), G.last_point(g))).alias("p"))
     return ends.select("region", G.rnd(F.col("p.x"), 3).alias("x"), G.rnd(F.col("p.y"), 3).alias("y")).distinct()
+
+
+# ---------------------------------------------------------------- drawn sidewalks and blocks
+
+_EDIT_ORDER_BASE = 1 << 62
+
+
+def patched_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sidewalk offsets after manual edits: removed sidewalks dropped, added ones with their given offset.
+
+    objectid orders the rows; added rows sort after every inventory row.
+    """
+    inferred = infer_sidewalk_offsets(spark, folder)
+    patched = apply_sidewalk_edits(spark, folder)
+    kept = inferred.join(patched.filter(~F.col("from_edit")).select("pkey").distinct(), "pkey", "left_semi")
+    added = patched.filter(F.col("from_edit") & F.col("offset").isNotNull() & F.col("streets_pkey").isNotNull()).select(
+        (F.lit(_EDIT_ORDER_BASE) - F.col("pkey")).alias("objectid"), "pkey", "streets_pkey",
+        F.when(F.col("offset") > 0, F.lit("left")).otherwise(F.lit("right")).alias("street_side"), "offset",
+    )
+    return kept.select("objectid", "pkey", "streets_pkey", "street_side", "offset").unionByName(added)
+
+
+def _half_edges(spark: SparkSession, folder: str, patched: bool) -> DataFrame:
+    offsets = patched_offsets(spark, folder) if patched else infer_sidewalk_offsets(spark, folder)
+    pivot = S.pivot_sides(streets(spark, folder), offsets)
+    streets_m = in_meters(spark, folder, streets(spark, folder), lines=["geometry"])
+    edges = S.directed_edges(streets_m, pivot)
+    return cut_lineage(D.half_edges(edges, S.circular_order(edges), streets_m))
+
+
+def drawn_sidewalks_m(spark: SparkSession, folder: str) -> DataFrame:
+    """Drawn sidewalk lines in meters, one per street side, with edits applied."""
+    return D.draw_sidewalks(_half_edges(spark, folder, patched=True))
+
+
+def draw_sidewalks(spark: SparkSession, folder: str) -> DataFrame:
+    """One offset sidewalk line per street side, joined or trimmed at corners, in lon/lat."""
+    drawn = M.attach_epsg(drawn_sidewalks_m(spark, folder), region_zones(spark, folder))
+    return drawn.select(
+        "edge_id", "forward", "st_pkey", "sw_pkey", "offset",
+        P.lonlat_line(F.col("geometry"), F.col("epsg")).alias("geometry"),
+        G.planar_length(F.col("geometry")).alias("length"),
+        "region",
+    )
+
+
+def trace_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Street sides with sidewalks chained into block paths, each closed or open."""
+    hedges = _half_edges(spark, folder, patched=False)
+    biggest = hedges.filter(F.col("sw_left").isNotNull()).groupBy("region").count().agg(F.max("count")).first()[0] or 1
+    return D.trace_blocks(hedges, biggest)
+
+
+def replace_sidewalk_geometry(spark: SparkSession, folder: str) -> DataFrame:
+    """Patched sidewalks carrying the drawn line of their street and side instead of the surveyed one."""
+    patched = apply_sidewalk_edits(spark, folder)
+    offsets = patched_offsets(spark, folder)
+    first_offset = offsets.groupBy("pkey").agg(F.min(F.struct("objectid", "offset")).alias("_o")).select(
+        "pkey", F.col("_o.offset").alias("_inferred")
+    )
+    rows = patched.join(first_offset, "pkey", "left").withColumn("offset", F.coalesce("offset", "_inferred")).drop("_inferred")
+    rows = rows.filter(F.col("offset").isNotNull())
+    drawn = draw_sidewalks(spark, folder).select("edge_id", "st_pkey", "forward", "geometry")
+    out = D.replace_geometry(rows, drawn)
+    return out.select("pkey", "streets_pkey", "side", "surface", "width", "offset", "from_edit", "region", "geometry")
+
+
+def straighten_t_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Corner crossings with T-junction corners moved onto the edge's own sidewalks."""
+    hedges = _half_edges(spark, folder, patched=False)
+    crossings = draw_corner_crossings(spark, folder)
+    return D.straighten_t_crossings(crossings, hedges, sidewalk_lines_m(spark, folder))
