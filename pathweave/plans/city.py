@@ -424,3 +424,22 @@ def straighten_t_crossings(spark: SparkSession, folder: str) -> DataFrame:
     hedges = _half_edges(spark, folder, patched=False)
     crossings = draw_corner_crossings(spark, folder)
     return D.straighten_t_crossings(crossings, hedges, sidewalk_lines_m(spark, folder))
+
+
+# ---------------------------------------------------------------- written tables
+
+
+def write_patched_sidewalks(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the sidewalk table after manual edits, partitioned by region.
+
+    Added rows are numbered from the edit order of their region, so a rerun
+    gives them the same keys; the output is replaced as a whole.
+    """
+    apply_sidewalk_edits(spark, folder).write.mode("overwrite").partitionBy("region").parquet(out)
+
+
+def write_edited_streets(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the clean street table with the manually edited layer, partitioned by region."""
+    layers = apply_street_layer_edits(spark, folder).select("objectid", F.col("layer").alias("_edited_layer"), "edited")
+    rows = streets(spark, folder).join(layers, "objectid").withColumn("layer", F.col("_edited_layer")).drop("_edited_layer")
+    rows.write.mode("overwrite").partitionBy("region").parquet(out)

@@ -137,3 +137,27 @@ def osm_path_edges(spark: SparkSession, folder: str) -> DataFrame:
             "curbramps",
         )
     )
+
+
+# ---------------------------------------------------------------- incremental current state
+
+NODE_COLUMNS = ["id", "version", "ts", "lon", "lat", "tags", "region"]
+WAY_COLUMNS = ["id", "version", "ts", "node_ids", "tags", "region"]
+
+
+def update_current_nodes(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+    """Upsert newly landed node versions into the node state table; return the current nodes."""
+    from pathweave.sources.tables import SCHEMAS
+    from pathweave.streaming.current_state import current_view, run_upserts
+
+    run_upserts(spark, landing, SCHEMAS["osm_nodes"], table, checkpoint)
+    return current_view(spark, table, NODE_COLUMNS)
+
+
+def update_current_ways(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+    """Upsert newly landed way versions into the way state table; return the current ways."""
+    from pathweave.sources.tables import SCHEMAS
+    from pathweave.streaming.current_state import current_view, run_upserts
+
+    run_upserts(spark, landing, SCHEMAS["osm_ways"], table, checkpoint)
+    return current_view(spark, table, WAY_COLUMNS, deleted=None)

@@ -75,3 +75,20 @@ def test_drop_zero_length(spark):
         "survey_id long, part int, geometry array<struct<x:double,y:double>>, region string",
     )
     assert [(r[0], r[1]) for r in C.drop_zero_length_lines(df).collect()] == [(2, 0)]
+
+
+def test_patched_sidewalks_written_twice_keep_their_keys(spark, small):
+    import tempfile
+
+    from pathweave.plans import city
+
+    run = tempfile.mkdtemp(prefix="patched-")
+    out = f"{run}/sidewalks"
+    city.write_patched_sidewalks(spark, small, out)
+    first = sorted(tuple(r) for r in spark.read.parquet(out).filter("from_edit").select("pkey", "streets_pkey", "region").collect())
+    city.write_patched_sidewalks(spark, small, out)
+    second = sorted(tuple(r) for r in spark.read.parquet(out).filter("from_edit").select("pkey", "streets_pkey", "region").collect())
+    assert first == second
+    assert all(k < 0 for k, _, _ in first)
+    city.write_edited_streets(spark, small, f"{run}/streets")
+    assert spark.read.parquet(f"{run}/streets").count() == city.clean_centerlines(spark, small).count()
