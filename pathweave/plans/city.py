@@ -54,8 +54,12 @@ def sidewalks_m(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sidewalk_lines_m(spark: SparkSession, folder: str) -> DataFrame:
-    """One metric line per sidewalk key (smallest objectid, 2+ vertices)."""
-    return S.one_line_per_key(sidewalks_m(spark, folder))
+    """One metric line per sidewalk key (smallest objectid, 2+ vertices).
+
+    Several joins of the crossing and ramp jobs read these lines, so they are
+    materialized once rather than projected again for every join.
+    """
+    return cut_lineage(S.one_line_per_key(sidewalks_m(spark, folder)))
 
 
 def ramps_m(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +244,7 @@ def circular_edge_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def draw_corner_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Corner crossings at junctions of three or more streets."""
-    edges = directed_street_edges(spark, folder)
+    edges = cut_lineage(directed_street_edges(spark, folder))
     return S.corner_crossings(edges, S.circular_order(edges), sidewalk_lines_m(spark, folder))
 
 
@@ -291,7 +295,7 @@ def nearest_sidewalk_per_ramp(spark: SparkSession, folder: str) -> DataFrame:
 
 def snap_elevator_path_ends(spark: SparkSession, folder: str) -> DataFrame:
     """Elevator paths with both ends moved onto the nearest sidewalk whose widened box holds them."""
-    paths = in_meters(spark, folder, elevator_paths(spark, folder), lines=["geometry"])
+    paths = cut_lineage(in_meters(spark, folder, elevator_paths(spark, folder), lines=["geometry"]))
     walks = _metric_sidewalk_lines(spark, folder)
     g = F.col("geometry")
     ends = paths.filter(F.size(g) >= 1).select(
