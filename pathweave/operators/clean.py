@@ -210,6 +210,31 @@ def drop_zero_length_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.size(g) >= 2) & F.coalesce(moving, F.lit(False)))
 
 
+def number_within(df: DataFrame, part: str, order: str, out: str, ranges: int = 64) -> DataFrame:
+    """Add ``out``: the exact 1-based position of each row by ``order`` within ``part``.
+
+    A window over ``part`` alone would put a whole part in one task.  Instead
+    each part's rows are cut into ``ranges`` ranges of ``order`` at
+    approximate quantiles, numbered within their range, and shifted by the
+    sizes of the earlier ranges of the part; only the per-range counts meet
+    in one place.  Ties in ``order`` share a range, so numbering stays exact.
+    """
+    fractions = [i / ranges for i in range(1, ranges)]
+    cuts = df.groupBy(part).agg(F.percentile_approx(order, fractions, 10000).alias("_cuts"))
+    ranged = df.join(cuts, part).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda c: c < F.col(order)))
+    ).drop("_cuts")
+    sizes = ranged.groupBy(part, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(part, "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(part, "_range").orderBy(order)
+    return (
+        ranged.join(offsets, [part, "_range"])
+        .withColumn(out, F.col("_offset") + F.row_number().over(inner))
+        .drop("_range", "_offset")
+    )
+
+
 def apply_sidewalk_edits(inventory: DataFrame, edits: DataFrame) -> DataFrame:
     """Remove sidewalks named by remove edits; append add edits keyed -1, -2, ... per region."""
     removed = (
@@ -228,9 +253,9 @@ def apply_sidewalk_edits(inventory: DataFrame, edits: DataFrame) -> DataFrame:
         "region",
         F.lit(False).alias("from_edit"),
     )
-    order = Window.partitionBy("region").orderBy("edit_id")
-    added = edits.filter(F.col("action") == "add").select(
-        (-F.row_number().over(order)).cast("long").alias("pkey"),
+    adds = number_within(edits.filter(F.col("action") == "add"), "region", "edit_id", "_n")
+    added = adds.select(
+        (-F.col("_n")).cast("long").alias("pkey"),
         F.col("street_pkey").alias("streets_pkey"),
         "side",
         "surface",

@@ -92,3 +92,19 @@ def test_patched_sidewalks_written_twice_keep_their_keys(spark, small):
     assert all(k < 0 for k, _, _ in first)
     city.write_edited_streets(spark, small, f"{run}/streets")
     assert spark.read.parquet(f"{run}/streets").count() == city.clean_centerlines(spark, small).count()
+
+
+def test_number_within_is_exact_under_one_hot_part(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from pathweave.operators.clean import number_within
+
+    # one part holds most rows; ids are sparse and unordered on input
+    rows = [("hot", (i * 7919) % 100003) for i in range(3000)] + [("cold", i * 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "region string, edit_id long")
+    got = number_within(df, "region", "edit_id", "n", ranges=16)
+    want = df.withColumn("m", F.row_number().over(Window.partitionBy("region").orderBy("edit_id")))
+    bad = got.join(want, ["region", "edit_id"]).filter(F.col("n") != F.col("m")).count()
+    assert bad == 0
+    assert got.count() == df.count()
