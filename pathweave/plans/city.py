@@ -62,6 +62,11 @@ def sidewalk_lines_m(spark: SparkSession, folder: str) -> DataFrame:
     return cut_lineage(S.one_line_per_key(sidewalks_m(spark, folder)))
 
 
+def streets_m(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean streets in meters, materialized once: the street graph reads their lines many times."""
+    return cut_lineage(in_meters(spark, folder, streets(spark, folder), lines=["geometry"]))
+
+
 def ramps_m(spark: SparkSession, folder: str) -> DataFrame:
     return in_meters(spark, folder, ramps(spark, folder), points=["geometry"])
 
@@ -195,8 +200,7 @@ def split_evenly(spark: SparkSession, folder: str) -> DataFrame:
 def infer_sidewalk_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Street side and signed offset of each sidewalk."""
     ws = sidewalks_with_street(spark, folder)
-    streets_m = in_meters(spark, folder, streets(spark, folder), lines=["geometry"])
-    return S.infer_offsets(ws, sidewalks_m(spark, folder), streets_m)
+    return S.infer_offsets(ws, sidewalks_m(spark, folder), streets_m(spark, folder))
 
 
 def pivot_sidewalk_sides(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,8 +237,7 @@ def midblock_crossings(spark: SparkSession, folder: str) -> DataFrame:
 
 def directed_street_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Forward and reverse edge of every street with bearing and sidewalk keys."""
-    streets_m = in_meters(spark, folder, streets(spark, folder), lines=["geometry"])
-    return S.directed_edges(streets_m, pivot_sidewalk_sides(spark, folder))
+    return S.directed_edges(streets_m(spark, folder), pivot_sidewalk_sides(spark, folder))
 
 
 def circular_edge_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,9 +384,9 @@ def patched_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def _half_edges(spark: SparkSession, folder: str, patched: bool) -> DataFrame:
     offsets = patched_offsets(spark, folder) if patched else infer_sidewalk_offsets(spark, folder)
     pivot = S.pivot_sides(streets(spark, folder), offsets)
-    streets_m = in_meters(spark, folder, streets(spark, folder), lines=["geometry"])
-    edges = S.directed_edges(streets_m, pivot)
-    return cut_lineage(D.half_edges(edges, S.circular_order(edges), streets_m))
+    metric = streets_m(spark, folder)
+    edges = cut_lineage(S.directed_edges(metric, pivot))
+    return cut_lineage(D.half_edges(edges, S.circular_order(edges), metric))
 
 
 def drawn_sidewalks_m(spark: SparkSession, folder: str) -> DataFrame:
