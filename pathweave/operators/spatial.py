@@ -172,10 +172,12 @@ def nearest_lines(
     point: str = "geometry",
     start_radius: float = 16.0,
     max_rounds: int = 40,
+    growth: float = 4.0,
 ) -> DataFrame:
     """The closest line of its region for every point, with no distance limit.
 
-    Searches within a radius and doubles it for the points still unmatched;
+    Searches within a radius and widens it ``growth`` times for the points
+    still unmatched;
     any match found within radius r is the true nearest, because every line
     closer than r is a candidate.  Ties go to the smallest line key.  Each
     round reads the remaining points from a checkpoint so plans stay short.
@@ -197,5 +199,5 @@ def nearest_lines(
         remaining = cut_lineage(remaining.join(best.select(*point_keys), point_keys, "left_anti"))
         if remaining.limit(1).count() == 0:
             return found
-        radius *= 2
+        radius *= growth
     raise RuntimeError(f"nearest search did not finish within {max_rounds} rounds")

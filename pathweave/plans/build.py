@@ -19,6 +19,8 @@ attributes of its layer.  Metric work is done in one UTM zone per region.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from pathweave.plans import city, survey
 from pathweave.plans import elevation as PE
 from pathweave.plans import osm as PO
 from pathweave.session import cut_lineage
+from pathweave.sources import geojson as GJ
 from pathweave.sources.tables import load
 
 # ---------------------------------------------------------------- shared steps
@@ -320,3 +323,22 @@ def build_centerline_network(spark: SparkSession, folder: str) -> DataFrame:
     out = sidewalks.unionByName(crossings, allowMissingColumns=True).unionByName(elevators, allowMissingColumns=True)
     return out.withColumn("length", F.coalesce(F.col("length"), G.rnd(G.haversine_length(F.col("geometry")), 1)))
 
+
+
+# ---------------------------------------------------------------- writing a build
+
+
+def write_network(features: DataFrame, out: str) -> None:
+    """Write a build's features as Parquet and as one GeoJSON FeatureCollection per region and layer.
+
+    Parquet lands under ``out/parquet`` partitioned by region and layer name;
+    collections under ``out/geojson``.  Null properties are omitted and
+    one-vertex features are written as points.  Both outputs are replaced.
+    """
+    features.write.mode("overwrite").partitionBy("region", "layer_name").parquet(os.path.join(out, "parquet"))
+    props = [F.col(c) for c in features.columns if c not in ("geometry", "region", "layer_name")]
+    g = F.col("geometry")
+    text = F.when(F.size(g) == 1, GJ.feature_json(GJ.point_geometry(F.get(g, 0)), props)).otherwise(
+        GJ.feature_json(GJ.line_geometry(g), props)
+    )
+    GJ.write_collections(features.select("region", "layer_name", text.alias("feature")), ["region", "layer_name"], os.path.join(out, "geojson"))
