@@ -183,22 +183,24 @@ def directed_edges(streets_m: DataFrame, pivot: DataFrame, digits: int = 2) -> D
     base = streets_m.select(F.col("objectid").alias("edge_id"), "pkey", "geometry", "region").join(sides, "edge_id", "left")
 
     def edge(line, forward: bool, left_k, right_k, left_w, right_w):
-        k = G.n_segments(line)
-        moving = F.filter(
-            F.zip_with(F.slice(line, 1, k), F.slice(line, 2, k), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-            lambda s: (s["a"]["x"] != s["b"]["x"]) | (s["a"]["y"] != s["b"]["y"]),
-        )
-        s0 = F.get(moving, 0)
-        u = G.first_point(line)
-        v = G.last_point(line)
-        return F.struct(
-            F.lit(forward).alias("forward"),
-            G.rnd(u["x"], digits).alias("u_x"), G.rnd(u["y"], digits).alias("u_y"),
-            G.rnd(v["x"], digits).alias("v_x"), G.rnd(v["y"], digits).alias("v_y"),
-            G.bearing(s0["a"], s0["b"]).alias("azimuth"),
-            left_k.alias("pkey_left"), right_k.alias("pkey_right"),
-            left_w.alias("sw_left"), right_w.alias("sw_right"),
-        )
+        def build(ln):
+            k = G.n_segments(ln)
+            moving = F.filter(
+                F.zip_with(F.slice(ln, 1, k), F.slice(ln, 2, k), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
+                lambda s: (s["a"]["x"] != s["b"]["x"]) | (s["a"]["y"] != s["b"]["y"]),
+            )
+            u = G.first_point(ln)
+            v = G.last_point(ln)
+            return F.struct(
+                F.lit(forward).alias("forward"),
+                G.rnd(u["x"], digits).alias("u_x"), G.rnd(u["y"], digits).alias("u_y"),
+                G.rnd(v["x"], digits).alias("v_x"), G.rnd(v["y"], digits).alias("v_y"),
+                G.let(F.get(moving, 0), lambda s0: G.bearing(s0["a"], s0["b"])).alias("azimuth"),
+                left_k.alias("pkey_left"), right_k.alias("pkey_right"),
+                left_w.alias("sw_left"), right_w.alias("sw_right"),
+            )
+
+        return G.let(line, build)
 
     g = F.col("geometry")
     fwd = edge(g, True, F.col("pkey_left"), F.col("pkey_right"), F.col("sw_left"), F.col("sw_right"))
