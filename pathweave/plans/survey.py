@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathweave.functions import geometry as G
-from pathweave.functions import projection as P
 from pathweave.operators import clean as C
 from pathweave.operators import measure as M
 from pathweave.operators import spatial as SP
