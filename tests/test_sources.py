@@ -103,3 +103,19 @@ def test_edit_patches_feed_the_sidewalk_edits(spark):
     patched = C.apply_sidewalk_edits(inventory, edits).orderBy(F.desc("pkey")).collect()
     assert [r["pkey"] for r in patched] == [-1, -2]
     assert patched[1]["geometry"] == []
+
+
+def test_release_and_catalog_round_trip_through_geojson(spark, small):
+    from pathweave.plans import publish
+
+    run = tempfile.mkdtemp(prefix="release-")
+    publish.write_release(spark, small, run)
+    props = T.StructType([T.StructField("region", T.StringType()), T.StructField("layer_name", T.StringType()), T.StructField("length", T.DoubleType())])
+    network = read_features(spark, os.path.join(run, "network", "collection=all"), props)
+    merged = publish.merge_region_outputs(spark, small)
+    assert network.count() == merged.count()
+    by_layer = {r["layer_name"]: r["count"] for r in network.groupBy("layer_name").count().collect()}
+    assert by_layer == {r["layer_name"]: r["count"] for r in merged.groupBy("layer_name").count().collect()}
+    regions = read_features(spark, os.path.join(run, "regions", "collection=all"), T.StructType([T.StructField("key", T.StringType())]))
+    assert regions.count() == publish.publish_region_catalog(spark, small).count()
+    assert regions.filter(F.col("geometry_type") == "Polygon").count() > 0
