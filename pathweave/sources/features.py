@@ -49,9 +49,10 @@ def lines_of(coordinates: Column) -> Column:
 def read_features(spark: SparkSession, path: str, properties: T.StructType, one_per_line: bool = False) -> DataFrame:
     """One row per feature: the declared properties, ``geometry_type`` and decoded geometry columns.
 
-    ``point`` is set for Point features, ``line`` for LineString features and
+    ``point`` is set for Point features, ``line`` for LineString features,
     ``lines`` for LineString and MultiLineString features (a single line
-    becomes one part), so callers pick the shape their table needs.
+    becomes one part) and ``rings`` for Polygon features, so callers pick the
+    shape their table needs.
     """
     if one_per_line:
         feats = spark.read.schema(_feature_type(properties)).json(path).select(F.col("geometry").alias("g"), F.col("properties").alias("p"))
@@ -67,6 +68,7 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType, one_
         F.when(kind == "Point", point_of(coords)).alias("point"),
         F.when(kind == "LineString", line_of(coords)).alias("line"),
         F.when(kind == "LineString", F.array(line_of(coords))).when(kind == "MultiLineString", lines_of(coords)).alias("lines"),
+        F.when(kind == "Polygon", lines_of(coords)).alias("rings"),
     )
 
 

@@ -118,4 +118,6 @@ def test_release_and_catalog_round_trip_through_geojson(spark, small):
     assert by_layer == {r["layer_name"]: r["count"] for r in merged.groupBy("layer_name").count().collect()}
     regions = read_features(spark, os.path.join(run, "regions", "collection=all"), T.StructType([T.StructField("key", T.StringType())]))
     assert regions.count() == publish.publish_region_catalog(spark, small).count()
-    assert regions.filter(F.col("geometry_type") == "Polygon").count() > 0
+    polygons = regions.filter(F.col("geometry_type") == "Polygon").collect()
+    assert polygons
+    assert all(r["rings"][0][0] == r["rings"][0][-1] for r in polygons)
