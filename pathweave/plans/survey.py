@@ -3,7 +3,7 @@ crossings, splitting sidewalks where they meet, and snapping line ends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathweave.functions import geometry as G
@@ -184,13 +184,46 @@ def snap_line_ends(spark: SparkSession, folder: str) -> DataFrame:
     return snapped.select("kind", "survey_id", "part", "piece", "geometry", "length")
 
 
+def noded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Sidewalk pieces split where sidewalks meet and where crossings end on them, numbered per part."""
+    noded = node_survey_lines(spark, folder)
+    order = Window.partitionBy("survey_id", "part").orderBy("piece", "sub_piece")
+    return cut_lineage(
+        noded.select(
+            "survey_id", "part", (F.row_number().over(order) - 1).cast("int").alias("piece"), "geometry", "length", "region"
+        )
+    )
+
+
+def snap_noded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Noded sidewalk pieces and crossing lines with line ends snapped to their cluster means.
+
+    This is the repaired network: crossings that end on a sidewalk now end
+    exactly on a sidewalk piece's end.
+    """
+    pieces = noded_pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region").withColumn("kind", F.lit("sidewalk"))
+    crossings = crossings_m(spark, folder).select("survey_id", "part", F.lit(0).alias("piece"), "geometry", "region").withColumn(
+        "kind", F.lit("crossing")
+    )
+    lines = pieces.unionByName(crossings)
+    ends = SV.line_ends(lines, ["kind", "survey_id", "part", "piece"])
+    clusters = SV.cluster_ends(ends, END_MEMBER)
+    snapped = SV.snap_to_cluster_means(lines, ends, clusters, END_MEMBER, ["kind", "survey_id", "part", "piece"])
+    return snapped.select("kind", "survey_id", "part", "piece", "geometry", "length")
+
+
 def flatten_near_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Sidewalk pieces whose incline must be zero: very short, or short and touching a crossing."""
     pieces = _pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region", "length")
+    return flatten_flags(pieces, crossings_m(spark, folder))
+
+
+def flatten_flags(pieces: DataFrame, crossing_lines: DataFrame) -> DataFrame:
+    """flatten per piece: length below 1, or at most 5 with a crossing line closer than 0.1."""
     short = pieces.filter(F.col("length") <= 5).select(
         F.col("survey_id").alias("p_sid"), F.col("part").alias("p_part"), F.col("piece").alias("p_piece"), "region", "geometry"
     )
-    crossings = crossings_m(spark, folder).select(F.col("survey_id").alias("c_sid"), F.col("part").alias("c_part"), "region", "geometry")
+    crossings = crossing_lines.select(F.col("survey_id").alias("c_sid"), F.col("part").alias("c_part"), "region", "geometry")
     touching = SP.lines_near_lines(short, ["p_sid", "p_part", "p_piece"], crossings, ["c_sid", "c_part"], 0.1, inclusive=False)
     hit = touching.select(
         F.col("p_sid").alias("survey_id"), F.col("p_part").alias("part"), F.col("p_piece").alias("piece")
@@ -223,3 +256,53 @@ def flag_marked_crossings(spark: SparkSession, folder: str) -> DataFrame:
     out = lines.join(hit, SIDEWALK_KEY, "left").join(regions, "region", "left")
     marked = F.when(F.col("_has").isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(F.col("_hit"), F.lit(False)))
     return out.select(*SIDEWALK_KEY, marked.alias("marked_near"))
+
+
+# ---------------------------------------------------------------- connectivity check
+
+
+def crossing_end_gaps(spark: SparkSession, folder: str, tol: float = 0.02) -> DataFrame:
+    """Per region: crossing ends of the repaired network, and how many meet a sidewalk end.
+
+    After splitting and snapping, a crossing end that lies within ``tol``
+    meters of some sidewalk end is joined to the sidewalk network; the rest
+    are gaps a router cannot cross.  Columns: region, n_crossing_ends,
+    n_joined, n_apart.
+    """
+    snapped = snap_noded_lines(spark, folder)
+    regions = crossings_m(spark, folder).select("survey_id", "part", "region").dropDuplicates(["survey_id", "part"])
+    walk_regions = survey_sidewalks(spark, folder).select("survey_id", "part", "region").dropDuplicates(["survey_id", "part"])
+    g = F.col("geometry")
+    ends = snapped.select(
+        "kind", "survey_id", "part", "piece",
+        F.inline(F.array(
+            F.struct(F.lit(True).alias("is_start"), G.first_point(g).alias("p")),
+            F.struct(F.lit(False).alias("is_start"), G.last_point(g).alias("p")),
+        )),
+    )
+    cross = ends.filter(F.col("kind") == "crossing").join(regions, ["survey_id", "part"])
+    walk = ends.filter(F.col("kind") == "sidewalk").join(walk_regions, ["survey_id", "part"])
+    cell = 1.0
+    near = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    probe = cross.select(
+        "region", "survey_id", "part", "is_start", "p",
+        F.inline(F.transform(near, lambda o: F.struct(
+            (F.floor(F.col("p.x") / cell) + o["i"]).alias("cx"), (F.floor(F.col("p.y") / cell) + o["j"]).alias("cy")
+        ))),
+    )
+    targets = walk.select("region", F.col("p").alias("q"), F.floor(F.col("p.x") / cell).alias("cx"), F.floor(F.col("p.y") / cell).alias("cy"))
+    d2 = (F.col("p.x") - F.col("q.x")) ** 2 + (F.col("p.y") - F.col("q.y")) ** 2
+    joined = (
+        probe.join(targets, ["region", "cx", "cy"])
+        .filter(d2 <= tol * tol)
+        .select("survey_id", "part", "is_start")
+        .distinct()
+        .withColumn("_joined", F.lit(True))
+    )
+    rows = cross.select("region", "survey_id", "part", "is_start").join(joined, ["survey_id", "part", "is_start"], "left")
+    ok = F.coalesce(F.col("_joined"), F.lit(False))
+    return rows.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n_crossing_ends"),
+        F.count(F.when(ok, 1)).alias("n_joined"),
+        F.count(F.when(~ok, 1)).alias("n_apart"),
+    )

@@ -75,3 +75,13 @@ def test_ends_within_the_snap_box_coincide_after_snapping(spark, small):
     assert pairs.count() > 0
     apart = pairs.filter((F.col("aq.x") != F.col("bq.x")) | (F.col("aq.y") != F.col("bq.y")))
     assert apart.count() == 0
+
+
+def test_crossing_end_gaps_account_for_every_crossing_end(spark, small):
+    from pathweave.plans import survey
+
+    rows = survey.crossing_end_gaps(spark, small).collect()
+    assert rows
+    for r in rows:
+        assert r["n_joined"] + r["n_apart"] == r["n_crossing_ends"]
+    assert sum(r["n_joined"] for r in rows) > 0
