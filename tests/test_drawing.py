@@ -76,3 +76,21 @@ def test_blocks_open_where_a_side_has_no_sidewalk(spark):
     opened = [r for r in blocks if not r["closed"]]
     assert len(opened) == 3
     assert sorted(r["position"] for r in opened) == [0, 1, 2]
+
+
+def test_replace_geometry_takes_the_drawn_line_of_the_side(spark):
+    drawn = spark.createDataFrame(
+        [
+            (1, True, 7, [{"x": 0.0, "y": 5.0}, {"x": 10.0, "y": 5.0}]),
+            (1, False, 7, [{"x": 10.0, "y": -5.0}, {"x": 0.0, "y": -5.0}]),
+            (2, True, 7, [{"x": 99.0, "y": 99.0}, {"x": 98.0, "y": 98.0}]),
+        ],
+        "edge_id long, forward boolean, st_pkey long, geometry array<struct<x:double,y:double>>",
+    )
+    walks = spark.createDataFrame(
+        [(11, 7, 5.0, "N"), (12, 7, -5.0, "S"), (13, 8, 5.0, "N"), (14, 7, 0.0, "E")],
+        "pkey long, streets_pkey long, offset double, side string",
+    )
+    got = {r["pkey"]: [(p["x"], p["y"]) for p in r["geometry"]] for r in D.replace_geometry(walks, drawn).collect()}
+    # the first drawn line by edge id wins; a zero offset counts as the left side; street 8 has no drawn line
+    assert got == {11: [(0.0, 5.0), (10.0, 5.0)], 12: [(10.0, -5.0), (0.0, -5.0)], 14: [(0.0, 5.0), (10.0, 5.0)]}
