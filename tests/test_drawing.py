@@ -94,3 +94,27 @@ def test_replace_geometry_takes_the_drawn_line_of_the_side(spark):
     got = {r["pkey"]: [(p["x"], p["y"]) for p in r["geometry"]] for r in D.replace_geometry(walks, drawn).collect()}
     # the first drawn line by edge id wins; a zero offset counts as the left side; street 8 has no drawn line
     assert got == {11: [(0.0, 5.0), (10.0, 5.0)], 12: [(10.0, -5.0), (0.0, -5.0)], 14: [(0.0, 5.0), (10.0, 5.0)]}
+
+
+def test_straighten_moves_only_the_corner_facing_a_straight_neighbor(spark):
+    # edge 1 runs east; its counterclockwise neighbor runs west (straight on), its clockwise neighbor north
+    hedges = spark.createDataFrame(
+        [
+            (1, True, 90.0, 2, True, 3, True),
+            (2, True, 270.0, 3, True, 1, True),
+            (3, True, 0.0, 1, True, 2, True),
+        ],
+        "edge_id long, forward boolean, azimuth double, ccw_edge_id long, ccw_forward boolean, cw_edge_id long, cw_forward boolean",
+    )
+    crossings = spark.createDataFrame(
+        [(1, True, 70, 100, 200, None, None, [{"x": -3.0, "y": 6.0}, {"x": 5.0, "y": -3.0}])],
+        "edge_id long, forward boolean, st_pkey long, sw_left long, sw_right long, ccw_sw_right long, cw_sw_left long, "
+        "geometry array<struct<x:double,y:double>>",
+    )
+    lines = spark.createDataFrame(
+        [(100, [{"x": 0.0, "y": 5.0}, {"x": 10.0, "y": 5.0}]), (200, [{"x": 0.0, "y": -5.0}, {"x": 10.0, "y": -5.0}])],
+        "pkey long, geometry array<struct<x:double,y:double>>",
+    )
+    row = D.straighten_t_crossings(crossings, hedges, lines).collect()[0]
+    assert [(p["x"], p["y"]) for p in row["geometry"]] == [(5.0, 5.0), (5.0, -3.0)]
+    assert row["straightened"] is True
