@@ -114,3 +114,21 @@ def test_lines_near_lines_equals_brute_force(spark):
     got = {(r["lid"], r["rid"]) for r in SP.lines_near_lines(ldf, ["lid"], rdf, ["rid"], 6.0, cell=10.0).collect()}
     want = {(i, j) for i, a in left for j, b in right if seg_seg(a[0], a[1], b[0], b[1]) < 6.0}
     assert got == want
+
+
+def test_crossing_ramp_flags_need_a_ramp_at_both_corners(spark):
+    crossings = spark.createDataFrame(
+        [
+            (1, True, 11, 12, None, None),   # start on the left, end on the right: both corners
+            (2, True, 11, 13, None, None),   # right sidewalk has only a start ramp: not enough
+            (3, True, None, None, 14, 15),   # neighbors supply both corners
+            (4, True, None, 12, None, None),  # no left sidewalk and no neighbor: no
+        ],
+        "edge_id long, forward boolean, sw_left long, sw_right long, ccw_sw_right long, cw_sw_left long",
+    )
+    flags = spark.createDataFrame(
+        [(11, True, False, False), (12, False, True, False), (13, True, False, False), (14, False, True, False), (15, True, False, False)],
+        "k long, has_start boolean, has_end boolean, has_mid boolean",
+    )
+    got = {r["edge_id"]: r["curbramps"] for r in S.flag_ramps_by_key(crossings, flags).collect()}
+    assert got == {1: 1, 2: 0, 3: 1, 4: 0}
