@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathweave.llm.columns import let, whole_row
 from pathweave.session import cut_lineage
 
 WINDOW_WORDS = 8
@@ -27,11 +28,6 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 
-def _let(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` computed once, also where ``then`` uses it in a lambda."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside any window of eight that occurs twice or more, each word counted once."""
     size = F.lit(WINDOW_WORDS)
@@ -47,18 +43,18 @@ def _repeated_words(words: Column) -> Column:
             same = F.filter(found, lambda w, i: (F.get(found, i - 1)["h"] == w["h"]) | (F.get(found, i + 1)["h"] == w["h"]))
             return F.sort_array(F.transform(same, lambda w: w["i"]))
 
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(_let(ordered, shared), covered))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(let(ordered, shared), covered))
 
     def windows(found: Column) -> Column:
         """Hashes of all windows: pairs of words, then pairs of pairs, then of fours."""
 
         def widened(hashes: Column, by: int) -> Column:
-            return _let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + by))))
+            return let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + by))))
 
         hashes = widened(widened(widened(F.transform(found, lambda w: F.xxhash64(w)), 1), 2), 4)
         return F.slice(hashes, F.lit(1), F.size(found) - (WINDOW_WORDS - 1))
 
-    return F.when(F.size(words) > WINDOW_WORDS, _let(_let(words, windows), repeats)).otherwise(0).cast("long")
+    return F.when(F.size(words) > WINDOW_WORDS, let(let(words, windows), repeats)).otherwise(0).cast("long")
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -74,7 +70,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def counts(parts: Column) -> Column:
         word_chars = (F.length(body) - F.size(parts) + 1).cast("long")
-        return _let(
+        return let(
             F.array_remove(parts, ""),
             lambda words: F.struct(F.size(words).cast("long").alias("n_words"), word_chars.alias("word_chars"), _repeated_words(words).alias("n_repeat_words")),
         )
@@ -82,7 +78,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     def measures(c: Column) -> Column:
         n_symbols = F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long")
         punctuation = F.regexp_count(body, F.lit(r"[!-/:-@\[-`{-~]"))
-        line_counts = _let(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again")))
+        line_counts = let(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again")))
         chars, words = F.greatest(c["word_chars"], F.lit(1)), F.greatest(c["n_words"], F.lit(1))
         return F.transform(
             F.array(F.struct(n_symbols.alias("symbols"), punctuation.alias("marks"), line_counts.alias("lines"))),
@@ -99,7 +95,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
         )[0]
 
-    return docs.withColumn("measures", _let(_let(pieces, counts), measures))
+    return docs.withColumn("measures", let(let(pieces, counts), measures))
 
 
 def base_failed(measures: Column) -> Column:
@@ -161,6 +157,5 @@ def judge_quality(measured: DataFrame, language: str = "lang", source: str = "so
 
 def keep_quality(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
     """The documents that pass the rules, with their columns unchanged, whatever their names."""
-    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
-    measured = measure_texts(docs.select(document, F.col(text).alias("text"), F.col(language).alias("lang"), F.col(source).alias("source")))
+    measured = measure_texts(docs.select(whole_row(docs).alias("document"), F.col(text).alias("text"), F.col(language).alias("lang"), F.col(source).alias("source")))
     return judge_quality(measured.drop("text")).where("kept").select("document.*")

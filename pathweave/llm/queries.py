@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathweave.llm import quality_rules
+from pathweave.llm import line_chunks, mixing, quality_rules
+from pathweave.llm.columns import count_words
 from pathweave.session import cut_lineage
 
 
@@ -25,3 +26,16 @@ def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge_quality(measured)
     counts = [F.col("measures")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, "base_failed", "kept")
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the line runs that an earlier document already holds."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    cleaned = line_chunks.remove_repeated_chunks(docs)
+    return cleaned.select("document.doc_id", "text", "n_lines", "n_removed")
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    docs = _read(spark, folder, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    return mixing.mix_sources(cut_lineage(docs)).select("doc_id", "size", "source_size", "target", "taken")
