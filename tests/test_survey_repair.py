@@ -85,3 +85,12 @@ def test_crossing_end_gaps_account_for_every_crossing_end(spark, small):
     for r in rows:
         assert r["n_joined"] + r["n_apart"] == r["n_crossing_ends"]
     assert sum(r["n_joined"] for r in rows) > 0
+
+
+def test_a_chain_of_a_thousand_ends_is_one_cluster(spark):
+    from pathweave.operators.survey import cluster_ends
+
+    rows = [(i, "r", (0.08 * i, 5.0)) for i in range(1000)] + [(5000, "r", (900.0, 5.0))]
+    ends = spark.createDataFrame(rows, "end_id long, region string, point struct<x double, y double>")
+    clusters = {r["end_id"]: r["cluster"]["end_id"] for r in cluster_ends(ends, ["end_id"]).collect()}
+    assert clusters == {i: 0 for i in range(1000)} | {5000: 5000}
