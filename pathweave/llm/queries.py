@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathweave.llm import line_chunks, mixing, quality_rules
+from pathweave.llm import line_chunks, mixing, near_duplicates, quality_rules
 from pathweave.llm.columns import count_words
 from pathweave.session import cut_lineage
 
@@ -39,3 +39,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     docs = _read(spark, folder, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
     return mixing.mix_sources(cut_lineage(docs)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, on shingles of four words."""
+    return near_duplicates.near_duplicates(_read(spark, folder, "documents"), width=4)
