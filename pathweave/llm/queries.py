@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathweave.llm import line_chunks, mixing, near_duplicates, quality_rules
+from pathweave.llm import decontamination, licenses, line_chunks, mixing, near_duplicates, quality_rules, secrets
 from pathweave.llm.columns import count_words
 from pathweave.session import cut_lineage
 
@@ -44,3 +44,25 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on shingles of four words."""
     return near_duplicates.near_duplicates(_read(spark, folder, "documents"), width=4)
+
+
+def scan_license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The license statements of every document."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    scan = licenses.scan_licenses(docs)
+    return docs.select("doc_id", scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, also an edited one, with the item and its score."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    items = decontamination.benchmark_items(docs, _read(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.explode(items).alias("found")).select("doc_id", "found.*")
+
+
+def scan_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and places of the secrets in every document."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    scan = secrets.scan_secrets(docs)
+    found = docs.select("doc_id", scan(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.n_assign", "found.n_access", "found.n_hex", F.sha2("found.base", 256).alias("base_sha256"), "found.spans")
