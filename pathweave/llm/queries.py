@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathweave.llm import decontamination, licenses, line_chunks, mixing, near_duplicates, quality_rules, secrets
+from pathweave.llm import decontamination, language_model, licenses, line_chunks, mixing, near_duplicates, quality_rules, quality_votes, secrets, site_style
 from pathweave.llm.columns import count_words
 from pathweave.session import cut_lineage
 
@@ -66,3 +66,27 @@ def scan_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     scan = secrets.scan_secrets(docs)
     found = docs.select("doc_id", scan(F.col("text")).alias("found"))
     return found.select("doc_id", "found.n_assign", "found.n_access", "found.n_hex", F.sha2("found.base", 256).alias("base_sha256"), "found.spans")
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = site_style.extract_pages(_read(spark, folder, "pages").select("page_id", "url", "html"))
+    return extracted.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document from its labelled neighbors; a fifth of the ids never teaches."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = quality_votes.vote_on_quality(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; a tenth of the ids is held out from training."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    teaches = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    scored = language_model.score_texts(docs.withColumn("teaches", teaches))
+    return scored.select("document.doc_id", (~F.col("document.teaches")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
