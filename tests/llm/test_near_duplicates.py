@@ -71,3 +71,12 @@ def test_null_ids_empty_tables_and_clashing_names(documents):
     got = {r["doc_id"]: (r["component_id"], r["kept"]) for r in near.near_duplicates(docs).collect()}
     assert got == {None: (None, True), 3: (3, True), 7: (3, False)}
     assert near.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_parities_never_differ_more_than_the_sets():
+    draw = np.random.default_rng(7)
+    for size in (3, 200, 5000):
+        a, b = (draw.integers(0, 1 << 63, size=size, dtype=np.uint64) for _ in range(2))
+        b[: size // 2] = a[: size // 2]
+        x, y = near.parity_bits(a), near.parity_bits(b)
+        assert sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) <= len(np.setxor1d(a, b))
