@@ -190,7 +190,8 @@ def normalized_path_columns(tags):
     hw = tag(tags, "highway")
     crossing = tag(tags, "crossing")
     layer = tag(tags, "layer")
-    layer_int = F.when(layer.rlike(r"^-?[0-9]{1,9}$"), layer.try_cast("int"))
+    # Whole numbers from -5 to 5, with any number of leading zeros.
+    layer_int = F.when(layer.rlike(r"^-?0*[0-5]$"), F.regexp_replace(layer, "^(-?)0*([0-5])$", "$1$2").cast("int"))
     brunnel = F.coalesce(
         *[F.when(tag(tags, k).isNotNull() & (tag(tags, k) != "no"), F.lit(k)) for k in BRUNNEL_KEYS]
     )
@@ -203,7 +204,7 @@ def normalized_path_columns(tags):
         F.when(tag(tags, "foot") == "yes", F.lit(1)).when(tag(tags, "foot") == "no", F.lit(0)).cast("int").alias("foot"),
         F.when(tag(tags, "indoor") == "yes", F.lit(1)).cast("int").alias("indoor"),
         keep_if(tag(tags, "surface"), SURFACE_VALUES).alias("surface"),
-        F.when((layer_int >= -5) & (layer_int <= 5), layer_int).cast("int").alias("layer"),
+        layer_int.alias("layer"),
         keep_if(tag(tags, "service"), SERVICE_VALUES).alias("service"),
         brunnel.alias("brunnel"),
     ]

@@ -198,6 +198,9 @@ def build_surveyed_network(spark: SparkSession, folder: str, flat_below: float =
         "survey_id", "part", "region", "street_name", "surface", "width", "side"
     ).dropDuplicates(["survey_id", "part"])
     walk_lines = snapped.filter(F.col("kind") == "sidewalk").join(walks_meta, ["survey_id", "part"])
+    # Sidewalk links come with the crossing layer but are sidewalks.
+    links = survey.crossings_m(spark, folder).filter(F.col("kind") != "crossing").select("survey_id", "part", "region").distinct()
+    walk_lines = walk_lines.unionByName(snapped.filter(F.col("kind") == "crossing").join(links, ["survey_id", "part"]), allowMissingColumns=True)
     samples = PE.junction_samples_m(spark, folder)
     z = end_elevations(walk_lines.select("survey_id", "part", "piece", "region", "geometry"), ["survey_id", "part", "piece"], samples)
     flatten = survey.flatten_flags(
@@ -239,9 +242,8 @@ def build_centerline_network(spark: SparkSession, folder: str) -> DataFrame:
     zones = city.region_zones(spark, folder)
     hedges = city._half_edges(spark, folder, patched=True)
     drawn = cut_lineage(D.draw_sidewalks(hedges))
-    names = city.streets(spark, folder).select(
-        F.col("pkey").alias("st_pkey"), F.col("name").alias("street_name"), F.col("layer").alias("street_layer")
-    ).dropDuplicates(["st_pkey"])
+    layers = city.apply_street_layer_edits(spark, folder).groupBy(F.col("compkey").alias("st_pkey")).agg(F.min_by("layer", "objectid").alias("street_layer"))
+    names = city.streets(spark, folder).groupBy(F.col("pkey").alias("st_pkey")).agg(F.min("name").alias("street_name")).join(layers, "st_pkey", "left")
     patched = city.apply_sidewalk_edits(spark, folder).select(
         F.col("pkey").alias("sw_pkey"), "surface", "width", "side"
     ).dropDuplicates(["sw_pkey"])

@@ -32,3 +32,14 @@ def test_osm_sidewalk_inclines_are_bounded_and_flat_when_short(spark, small):
     rows = build.osm_sidewalk_inclines(spark, small)
     assert rows.filter((F.col("incline") > 1) | (F.col("incline") < -1)).count() == 0
     assert rows.filter((F.col("length") < 3) & (F.col("incline") != 0)).count() == 0
+
+
+def test_sidewalk_links_are_sidewalks_of_the_surveyed_network(spark, small):
+    from pathweave.plans import survey
+
+    network = build.build_surveyed_network(spark, small)
+    walks = {r[0] for r in network.filter("layer_name = 'sidewalks'").select("source_id").distinct().collect()}
+    snapped = survey.snap_noded_lines(spark, small).filter("kind = 'crossing'").select("survey_id", "part")
+    links = survey.crossings_m(spark, small).filter("kind <> 'crossing'").select("survey_id", "part")
+    left = {r[0] for r in links.join(snapped, ["survey_id", "part"]).collect()}
+    assert left and left <= walks

@@ -60,3 +60,11 @@ def test_junction_degree_counts_segments(spark):
     streets = spark.createDataFrame([(10, [1, 2, 3]), (11, [2, 4]), (12, [3, 3, 5])], "id long, node_ids array<bigint>")
     got = dict(O.osm_junctions(nodes, streets).select("id", "degree").collect())
     assert got == {1: 1, 2: 3, 4: 1, 5: 1}
+
+
+def test_layer_tags_with_leading_zeros(spark):
+    from pathweave.operators.osm import normalized_path_columns
+
+    values = {"0000000001": 1, "-05": -5, "6": None, "1.0": None, "0": 0, "": None, "99999999999999999999": None}
+    tags = spark.createDataFrame([({"layer": v},) for v in values], "tags map<string,string>")
+    assert [r["layer"] for r in tags.select(*normalized_path_columns(tags["tags"])).collect()] == list(values.values())

@@ -94,3 +94,24 @@ def test_a_chain_of_a_thousand_ends_is_one_cluster(spark):
     ends = spark.createDataFrame(rows, "end_id long, region string, point struct<x double, y double>")
     clusters = {r["end_id"]: r["cluster"]["end_id"] for r in cluster_ends(ends, ["end_id"]).collect()}
     assert clusters == {i: 0 for i in range(1000)} | {5000: 5000}
+
+
+def test_lines_that_share_an_end_vertex_meet_there(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from pathweave.operators.survey import _segment_meeting
+
+    draw = random.Random(3)
+    rows = []
+    for i in range(400):
+        shared = (548000 + draw.random() * 1000, 5271000 + draw.random() * 1000)
+        one, two = ((shared[0] + draw.uniform(-90, 90), shared[1] + draw.uniform(-90, 90)) for _ in range(2))
+        s = (*shared, *one) if i % 2 else (*one, *shared)
+        t = (*shared, *two) if i % 4 < 2 else (*two, *shared)
+        rows.append(((*s, 0.0), (*t, 0.0), *shared))
+    segment = "struct<ax double, ay double, bx double, by double, m0 double>"
+    pairs = spark.createDataFrame(rows, f"s {segment}, t {segment}, x double, y double")
+    met = pairs.select("x", "y", _segment_meeting(F.col("s"), F.col("t")).alias("met")).collect()
+    assert all(r["met"]["kind"] == 1 and (r["met"]["x"], r["met"]["y"]) == (r["x"], r["y"]) for r in met)
