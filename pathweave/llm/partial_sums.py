@@ -28,5 +28,5 @@ def sum_arrays(parts: DataFrame, fan_in: int = 16) -> np.ndarray | None:
     """
     groups = max(1, parts.rdd.getNumPartitions() // fan_in)
     added = parts.repartition(groups, F.monotonically_increasing_id()).mapInArrow(_add, "part binary")
-    rows = added.coalesce(1).mapInArrow(_add, "part binary").collect()
+    rows = added.repartition(1).mapInArrow(_add, "part binary").collect()
     return np.frombuffer(bytes(rows[0][0]), dtype=np.float64) if rows else None
