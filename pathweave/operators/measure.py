@@ -1,9 +1,9 @@
 """Extents, UTM zones and metric measures of lines.
 
 Each region gets one UTM zone, picked from the center of its street extent,
-and every layer of the region is measured in that zone.  The zone table has
-one row per region, so the joins that attach it are broadcast by AQE at run
-time once its real size is known.
+and every layer of the region is measured in that zone.  The zone table has one
+row per region, so it is broadcast after a check of its size and layers are
+not shuffled on region.
 """
 
 from __future__ import annotations

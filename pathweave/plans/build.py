@@ -31,13 +31,14 @@ from pathweave.operators import elevation as E
 from pathweave.operators import measure as M
 from pathweave.operators import osm as O
 from pathweave.operators import publish as PB
+from pathweave.operators import routing as R
 from pathweave.operators import spatial as SP
 from pathweave.operators import streets as S
 from pathweave.operators import surface as SF
 from pathweave.plans import city, survey
 from pathweave.plans import elevation as PE
 from pathweave.plans import osm as PO
-from pathweave.session import cut_lineage
+from pathweave.session import broadcast_if_small, cut_lineage
 from pathweave.sources import geojson as GJ
 from pathweave.sources.tables import load
 
@@ -83,7 +84,7 @@ def _with_epsg(df: DataFrame, zones: DataFrame) -> DataFrame:
 
 def osm_regions(spark: SparkSession, folder: str) -> DataFrame:
     """region, zone, epsg from the extent of each region's assembled path lines."""
-    return M.utm_zones(M.layer_extent(PO.path_lines(spark, folder)))
+    return broadcast_if_small(M.utm_zones(M.layer_extent(PO.path_lines(spark, folder))))
 
 
 def osm_junction_samples_m(spark: SparkSession, folder: str, zones: DataFrame) -> DataFrame:
@@ -103,6 +104,35 @@ def osm_edges(spark: SparkSession, folder: str) -> DataFrame:
     return PO.osm_path_edges(spark, folder).join(regions, "way_id")
 
 
+def build_routing_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed OSM path edges with their islands and how far one gets without steps or raised kerbs."""
+    return R.routing_graph(PO.osm_path_edges(spark, folder))
+
+
+def find_sidewalks_missing_in_osm(spark: SparkSession, folder: str, within: float = 10.0) -> DataFrame:
+    """How much of each inventory sidewalk has no OSM footway nearby: the basis of an import.
+
+    A sidewalk is judged in pieces of at most 20 meters; a piece is mapped if
+    an OSM footway (crossings excepted) passes closer than ``within`` meters
+    to its midpoint.
+    """
+    zones = city.region_zones(spark, folder)
+    walks = M.to_meters(city.sidewalks(spark, folder), zones, lines=("geometry",))
+    pieces = cut_lineage(M.split_evenly(walks, ["objectid", "region"]))
+    middles = M.midpoints(pieces.drop("length"), ["objectid", "piece", "region"]).select(
+        "objectid", "piece", "region", G.point(F.col("x"), F.col("y")).alias("p")
+    )
+    footway = (F.col("subclass") == "footway") & F.coalesce(F.col("footway") != "crossing", F.lit(True))
+    known = F.forall("geometry", lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+    lines = osm_edges(spark, folder).where(footway & known).select("way_id", F.col("piece").alias("way_piece"), "region", "geometry")
+    lines = M.to_meters(lines, zones, lines=("geometry",))
+    near = SP.points_near_lines(middles, ["objectid", "piece"], lines, ["way_id", "way_piece"], within, inclusive=False, point="p")
+    mapped = near.select("objectid", "piece").distinct().withColumn("mapped", F.lit(True))
+    rows = pieces.join(mapped, ["objectid", "piece"], "left")
+    total, missing = F.sum("length"), F.sum(F.when(F.col("mapped").isNull(), F.col("length")).otherwise(0.0))
+    return rows.groupBy("objectid", "region").agg(total.alias("length"), F.least(missing, total).alias("missing_length"))
+
+
 def osm_incline(z0: Column, z1: Column, length: Column, min_length: float = 3.0) -> Column:
     """(z1 - z0) / length to 3 decimals clamped to [-1, 1]; 0 below ``min_length`` meters."""
     value = SF.incline(z0, z1, length)
@@ -164,7 +194,7 @@ def build_osm_campus_layers(spark: SparkSession, folder: str) -> DataFrame:
             "length", G.rnd(G.haversine_length(F.col("geometry")), 1)
         )
     )
-    zones = M.utm_zones(M.layer_extent(lines))
+    zones = broadcast_if_small(M.utm_zones(M.layer_extent(lines)))
     sloped = lines.filter(F.col("layer_name").isin(CAMPUS_INCLINE_LAYERS))
     metric = M.to_meters(sloped.select("layer_name", "id", "region", "geometry"), zones, lines=("geometry",))
     z = end_elevations(metric, ["layer_name", "id"], osm_junction_samples_m(spark, folder, zones))
@@ -192,7 +222,7 @@ def build_osm_campus_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_surveyed_network(spark: SparkSession, folder: str, flat_below: float = 1.0, limit: float = 0.99) -> DataFrame:
     """Surveyed sidewalks and crossings repaired into a routable network with inclines."""
-    snapped = cut_lineage(survey.snap_noded_lines(spark, folder))
+    snapped = cut_lineage(survey.snap_line_ends(spark, folder))
     meta = survey.crossings_m(spark, folder).filter(F.col("kind") == "crossing").select("survey_id", "part", "region", "marked").dropDuplicates(["survey_id", "part"])
     walks_meta = survey.survey_sidewalks(spark, folder).select(
         "survey_id", "part", "region", "street_name", "surface", "width", "side"

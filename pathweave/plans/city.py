@@ -17,7 +17,7 @@ from pathweave.operators import drawing as D
 from pathweave.operators import measure as M
 from pathweave.operators import spatial as SP
 from pathweave.operators import streets as S
-from pathweave.session import cut_lineage
+from pathweave.session import broadcast_if_small, cut_lineage
 from pathweave.sources.tables import load
 
 
@@ -26,7 +26,7 @@ from pathweave.sources.tables import load
 
 def region_zones(spark: SparkSession, folder: str) -> DataFrame:
     """region, zone, epsg of every region with street vertices."""
-    return M.utm_zones(M.layer_extent(load(spark, folder, "centerlines")))
+    return broadcast_if_small(choose_utm_zone(spark, folder))
 
 
 def streets(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,7 @@ def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 def choose_utm_zone(spark: SparkSession, folder: str) -> DataFrame:
     """UTM zone and EPSG code per region."""
-    return region_zones(spark, folder)
+    return M.utm_zones(M.layer_extent(load(spark, folder, "centerlines")))
 
 
 def reproject_to_utm(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,8 +135,10 @@ def node_survey_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sidewalk pieces split again where crossing lines end on them."""
     pieces = _pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region")
     keyed = pieces.withColumn("_pk", F.struct("survey_id", "part", "piece"))
+    # Sidewalk ends lie on a 0.1 m grid, so crossing ends are compared on it too.
     ends = SV.line_ends(crossings_m(spark, folder), SIDEWALK_KEY).select(
-        F.col("survey_id").alias("c_sid"), F.col("part").alias("c_part"), "is_start", "region", "point"
+        F.col("survey_id").alias("c_sid"), F.col("part").alias("c_part"), "is_start", "region",
+        G.point(G.rnd(F.col("point.x"), 1), G.rnd(F.col("point.y"), 1)).alias("point"),
     )
     near = SP.points_near_lines(ends, ["c_sid", "c_part", "is_start"], keyed.select("_pk", "region", "geometry"), ["_pk"], 0.1, inclusive=False, point="point")
     lengths = keyed.select("_pk", G.planar_length(F.col("geometry")).alias("_len"))
@@ -154,19 +156,17 @@ def node_survey_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _end_table(spark, folder):
-    pieces = _pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region").withColumn("kind", F.lit("sidewalk"))
-    crossings = crossings_m(spark, folder).select("survey_id", "part", F.lit(0).alias("piece"), "geometry", "region").withColumn(
-        "kind", F.lit("crossing")
-    )
-    lines = pieces.unionByName(crossings)
-    ends = SV.line_ends(lines, ["kind", "survey_id", "part", "piece"])
-    return lines, ends
+def _ends_of(pieces: DataFrame, crossings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sidewalk pieces and crossing lines in one table, and the ends of both."""
+    whole = crossings.select("survey_id", "part", F.lit(0).alias("piece"), "geometry", "region")
+    lines = pieces.withColumn("kind", F.lit("sidewalk")).unionByName(whole.withColumn("kind", F.lit("crossing")))
+    return lines, SV.line_ends(lines, ["kind", "survey_id", "part", "piece"])
 
 
 def cluster_line_ends(spark: SparkSession, folder: str) -> DataFrame:
     """End clusters of sidewalk pieces and crossing lines (0.1 m box links)."""
-    _, ends = _end_table(spark, folder)
+    pieces = _pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region")
+    _, ends = _ends_of(pieces, crossings_m(spark, folder))
     clusters = SV.cluster_ends(ends, END_MEMBER)
     return clusters.select(
         *END_MEMBER,
@@ -177,9 +177,14 @@ def cluster_line_ends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snap_line_ends(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with ends moved to their cluster mean; collapsed lines dropped."""
-    lines, ends = _end_table(spark, folder)
-    clusters = SV.cluster_ends(ends, END_MEMBER)
+    """Lines with ends moved to their cluster mean; collapsed lines dropped.
+
+    Sidewalk pieces are also split where crossings end on them, so that those
+    crossings end exactly on a piece's end.  This is the repaired network.
+    """
+    pieces = noded_pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region")
+    lines, ends = _ends_of(pieces, crossings_m(spark, folder))
+    clusters = SV.cluster_ends(ends, END_MEMBER, slack=1e-6)
     snapped = SV.snap_to_cluster_means(lines, ends, clusters, END_MEMBER, ["kind", "survey_id", "part", "piece"])
     return snapped.select("kind", "survey_id", "part", "piece", "geometry", "length")
 
@@ -195,23 +200,6 @@ def noded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def snap_noded_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Noded sidewalk pieces and crossing lines with line ends snapped to their cluster means.
-
-    This is the repaired network: crossings that end on a sidewalk now end
-    exactly on a sidewalk piece's end.
-    """
-    pieces = noded_pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region").withColumn("kind", F.lit("sidewalk"))
-    crossings = crossings_m(spark, folder).select("survey_id", "part", F.lit(0).alias("piece"), "geometry", "region").withColumn(
-        "kind", F.lit("crossing")
-    )
-    lines = pieces.unionByName(crossings)
-    ends = SV.line_ends(lines, ["kind", "survey_id", "part", "piece"])
-    clusters = SV.cluster_ends(ends, END_MEMBER)
-    snapped = SV.snap_to_cluster_means(lines, ends, clusters, END_MEMBER, ["kind", "survey_id", "part", "piece"])
-    return snapped.select("kind", "survey_id", "part", "piece", "geometry", "length")
-
-
 def flatten_near_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Sidewalk pieces whose incline must be zero: very short, or short and touching a crossing."""
     pieces = _pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region", "length")
@@ -269,7 +257,7 @@ def crossing_end_gaps(spark: SparkSession, folder: str, tol: float = 0.02) -> Da
     are gaps a router cannot cross.  Columns: region, n_crossing_ends,
     n_joined, n_apart.
     """
-    snapped = snap_noded_lines(spark, folder)
+    snapped = snap_line_ends(spark, folder)
     regions = crossings_m(spark, folder).select("survey_id", "part", "region").dropDuplicates(["survey_id", "part"])
     walk_regions = survey_sidewalks(spark, folder).select("survey_id", "part", "region").dropDuplicates(["survey_id", "part"])
     g = F.col("geometry")

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -53,3 +54,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Computes a narrow table once and marks it for broadcast if it has at most ``max_rows`` rows.
+
+    A larger table comes back unchanged, for Spark to join by a shuffle.
+    """
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))

@@ -39,7 +39,7 @@ def test_sidewalk_links_are_sidewalks_of_the_surveyed_network(spark, small):
 
     network = build.build_surveyed_network(spark, small)
     walks = {r[0] for r in network.filter("layer_name = 'sidewalks'").select("source_id").distinct().collect()}
-    snapped = survey.snap_noded_lines(spark, small).filter("kind = 'crossing'").select("survey_id", "part")
+    snapped = survey.snap_line_ends(spark, small).filter("kind = 'crossing'").select("survey_id", "part")
     links = survey.crossings_m(spark, small).filter("kind <> 'crossing'").select("survey_id", "part")
     left = {r[0] for r in links.join(snapped, ["survey_id", "part"]).collect()}
     assert left and left <= walks
