@@ -6,12 +6,16 @@ and returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathweave.functions import geometry as G
 from pathweave.operators import osm as O
-from pathweave.sources.tables import load
+from pathweave.session import shared_folder
+from pathweave.sources.tables import SCHEMAS, load
+from pathweave.streaming.current_state import current_view, run_upserts
 
 
 def current_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,18 +150,18 @@ WAY_COLUMNS = ["id", "version", "ts", "node_ids", "tags", "region"]
 
 
 def update_current_nodes(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
-    """Upsert newly landed node versions into the node state table; return the current nodes."""
-    from pathweave.sources.tables import SCHEMAS
-    from pathweave.streaming.current_state import current_view, run_upserts
-
+    """Apply newly landed node versions to the node state table; return the current nodes."""
     run_upserts(spark, landing, SCHEMAS["osm_nodes"], table, checkpoint)
-    return current_view(spark, table, NODE_COLUMNS)
+    return current_view(spark, table, SCHEMAS["osm_nodes"], NODE_COLUMNS)
 
 
 def update_current_ways(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
-    """Upsert newly landed way versions into the way state table; return the current ways."""
-    from pathweave.sources.tables import SCHEMAS
-    from pathweave.streaming.current_state import current_view, run_upserts
-
+    """Apply newly landed way versions to the way state table; return the current ways."""
     run_upserts(spark, landing, SCHEMAS["osm_ways"], table, checkpoint)
-    return current_view(spark, table, WAY_COLUMNS, deleted=None)
+    return current_view(spark, table, SCHEMAS["osm_ways"], WAY_COLUMNS, deleted=None)
+
+
+def stream_current_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Current nodes from the landed node table read as a stream, with a new state table in the shared folder."""
+    run = f"{shared_folder(spark)}/current-nodes/{uuid.uuid4().hex}"
+    return update_current_nodes(spark, f"{folder.rstrip('/')}/osm_nodes.parquet", f"{run}/state", f"{run}/progress")

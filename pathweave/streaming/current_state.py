@@ -1,23 +1,22 @@
 """Current state of versioned OSM entities, kept up to date from landed batches.
 
 New version rows land as Parquet files in a folder.  A Structured Streaming
-query picks up the new files and, in ``foreachBatch``, upserts them into a
-state table keyed by id that keeps the greater version:
-
-* the batch is first reduced to its greatest version per id;
-* the state table is partitioned into hash buckets of the id, and only the
-  buckets the batch touches are read, merged and rewritten (dynamic
-  partition overwrite), so a batch costs in proportion to its own size;
-* the merged buckets are checkpointed before they overwrite the files they
-  were read from.
-
-The streaming checkpoint records which files were applied, so a restart
-resumes where it stopped.  A batch that is applied twice (a stop between
-the write and the commit) changes nothing the second time, because keeping
-the greater version is idempotent; the table therefore does not depend on
-batching, order or restarts.  Deleted nodes stay in the state table as
-tombstones (``visible`` false) so that older versions arriving later cannot
-bring them back; :func:`current_view` hides them.
+aggregation keeps the greatest version of every id in its state store, so a
+new batch is applied without reading earlier batches again.  The query's
+checkpoint commits the files read and the state together: a run that is
+stopped at any point resumes without losing or repeating rows, and the result
+depends neither on the order of versions nor on how they are batched.  Deleted
+entities stay in the state (``visible`` false), so that older versions
+arriving later cannot bring them back; :func:`current_view` hides them.
+
+Each batch writes the state as a table in one of two folders in turn.  Readers
+take the newest complete one, so the table of the batch before stays readable
+while the next is written, and a half-written one is never read.
+
+The state is split by id over ``spark.sql.shuffle.partitions`` partitions as
+set when the checkpoint is first used.  At scale, use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps the state on
+disk instead of in memory.
 """
 
 from __future__ import annotations
@@ -25,12 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from pathweave.session import cut_lineage
-
-DEFAULT_BUCKETS = 64
+WRITTEN = "written_at"
 
 
 def latest_per_key(rows: DataFrame, key: str = "id", version: str = "version") -> DataFrame:
@@ -40,32 +36,18 @@ def latest_per_key(rows: DataFrame, key: str = "id", version: str = "version") -
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def upsert_latest(batch: DataFrame, table: str, key: str = "id", version: str = "version", buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of version rows into the state table at ``table``."""
-    spark = batch.sparkSession
-    fresh = latest_per_key(batch, key, version).withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if _table_exists(spark, table):
-        touched = fresh.select("bucket").distinct()
-        current = spark.read.schema(fresh.schema).parquet(table).join(touched, "bucket", "left_semi")
-        merged = latest_per_key(current.unionByName(fresh).drop("bucket"), key, version)
-        merged = merged.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    else:
-        merged = fresh
-    merged = cut_lineage(merged.repartition("bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+def _folders(table: str) -> list[str]:
+    return [f"{table.rstrip('/')}/even", f"{table.rstrip('/')}/odd"]
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_state(state: DataFrame, batch: int, table: str) -> None:
+    """Write the whole state after ``batch``, leaving the table of the batch before in place."""
+    state.withColumn(WRITTEN, F.current_timestamp()).write.mode("overwrite").parquet(_folders(table)[batch % 2])
 
 
 def run_upserts(
@@ -76,18 +58,23 @@ def run_upserts(
     checkpoint: str,
     key: str = "id",
     version: str = "version",
-    buckets: int = DEFAULT_BUCKETS,
+    files_per_batch: int | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
     """Apply every not yet applied file in ``landing`` to the state table.
 
     Runs with an ``availableNow`` trigger: it processes what has landed and
-    stops; run it again (or on a schedule) for later files.  ``checkpoint``
-    must be shared storage that survives the job.
+    stops; run it again (or on a schedule) for later files.  ``table`` and
+    ``checkpoint`` belong together and must be shared storage that survives
+    the job.  Without ``files_per_batch``, all new files form one batch.
     """
-    stream = spark.readStream.schema(schema).parquet(landing)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: upsert_latest(df, table, key, version, buckets))
+        latest_per_key(reader.parquet(landing), key, version)
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda state, batch: write_state(state, batch, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -97,9 +84,13 @@ def run_upserts(
     return query
 
 
-def current_view(spark: SparkSession, table: str, columns: list[str], deleted: str | None = "visible") -> DataFrame:
-    """The state table without tombstones, in the given columns."""
-    state = spark.read.parquet(table)
+def current_view(spark: SparkSession, table: str, schema: T.StructType, columns: list[str], deleted: str | None = "visible") -> DataFrame:
+    """The newest complete state without deleted entities, in the given columns; empty before the first batch."""
+    stored = T.StructType([*schema.fields, T.StructField(WRITTEN, T.TimestampType())])
+    tables = [spark.read.schema(stored).parquet(path) for path in _folders(table) if _is_complete(spark, path)]
+    dated = [(t.agg(F.max(WRITTEN)).first()[0], t) for t in tables]
+    dated = [pair for pair in dated if pair[0] is not None]
+    state = max(dated, key=lambda pair: pair[0])[1] if dated else spark.createDataFrame([], stored)
     if deleted is not None:
         state = state.filter(F.col(deleted))
     return state.select(*columns)
