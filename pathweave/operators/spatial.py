@@ -164,6 +164,59 @@ def boxes_containing_points(
     return pairs.filter(inside).select(*point_keys, *line_keys)
 
 
+def path_ends_on_lines(paths: DataFrame, path_key: str, lines: DataFrame, line_key: str, widen: float = 1.0) -> DataFrame:
+    """Where both ends of each path meet the nearest line whose widened bounding box holds them.
+
+    Returns the paths with ``q0`` and ``q1``, the closest points for the first
+    and last vertex (null without such a line).  Ties go to the smallest key.
+    """
+    g = F.col("geometry")
+    ends = paths.filter(F.size(g) >= 1).select(
+        path_key, "region",
+        F.inline(F.array(
+            F.struct(F.lit(True).alias("is_start"), G.first_point(g).alias("p")),
+            F.struct(F.lit(False).alias("is_start"), G.last_point(g).alias("p")),
+        )),
+    )
+    scored = (
+        boxes_containing_points(ends, [path_key, "is_start"], lines, [line_key], widen, point="p").distinct()
+        .join(ends, [path_key, "is_start"])
+        .join(lines.select(line_key, F.col("geometry").alias("line")), line_key)
+        .withColumn("_c", G.closest_point(G.segments(G.measured(F.col("line"))), F.col("p.x"), F.col("p.y")))
+    )
+    best = F.struct(F.col("_c.d2"), F.col(line_key), F.col("_c.x"), F.col("_c.y"))
+    found = scored.groupBy(path_key).agg(
+        F.min(F.when(F.col("is_start"), best)).alias("_s"), F.min(F.when(~F.col("is_start"), best)).alias("_e")
+    )
+    points = found.select(
+        path_key,
+        F.when(F.col("_s").isNotNull(), G.point(F.col("_s.x"), F.col("_s.y"))).alias("q0"),
+        F.when(F.col("_e").isNotNull(), G.point(F.col("_e.x"), F.col("_e.y"))).alias("q1"),
+    )
+    return paths.join(points, path_key, "left")
+
+
+def with_ends(line: Column, first: Column, last: Column) -> Column:
+    """The line with its first and last vertex replaced where the given points are not null."""
+    n = F.size(line)
+    return F.transform(
+        line,
+        lambda p, i: F.when((i == n - 1) & last.isNotNull(), last).when((i == 0) & first.isNotNull(), first).otherwise(p),
+    )
+
+
+def cuts_at_ends(ends: DataFrame, lines: DataFrame, line_key: str, tol: float = 0.1, margin: float = 0.01) -> DataFrame:
+    """Sorted distinct measures at which path ends (region, x, y) within ``tol`` cut each line.
+
+    Measures closer than ``margin`` to an end of the line give no cut.
+    """
+    points = ends.select("region", F.struct("x", "y").alias("_eid"), G.point(F.col("x"), F.col("y")).alias("p")).distinct()
+    near = points_near_lines(points, ["_eid"], lines.select(line_key, "region", "geometry"), [line_key], tol, point="p")
+    lengths = lines.select(line_key, G.planar_length(F.col("geometry")).alias("_len"))
+    inside = near.join(lengths, line_key).filter((F.col("m") >= margin) & (F.col("m") < F.col("_len") - margin))
+    return inside.groupBy(line_key).agg(F.array_sort(F.collect_set("m")).alias("cuts"))
+
+
 def nearest_lines(
     points: DataFrame,
     point_keys: list[str],

@@ -145,31 +145,33 @@ def ramp_flags(classified: DataFrame) -> DataFrame:
     )
 
 
-def midblock_crossings(crosswalks_m: DataFrame, pivot: DataFrame, lines: DataFrame, flags: DataFrame) -> DataFrame:
-    """A two-point line between the left and right sidewalks at each midblock crosswalk."""
+def midblock_lines(crosswalks_m: DataFrame, pivot: DataFrame, lines: DataFrame) -> DataFrame:
+    """A two-point line in meters between the left and right sidewalks at each midblock crosswalk."""
     street = first_per_key(pivot, "pkey").select(F.col("pkey").alias("st_pkey"), "pkey_left", "pkey_right")
-    left = lines.select(F.col("pkey").alias("pkey_left"), F.col("geometry").alias("l_line"), F.col("epsg").alias("l_epsg"))
+    left = lines.select(F.col("pkey").alias("pkey_left"), F.col("geometry").alias("l_line"))
     right = lines.select(F.col("pkey").alias("pkey_right"), F.col("geometry").alias("r_line"))
-    lf = flags.select(F.col("k").alias("pkey_left"), F.col("has_mid").alias("l_mid"))
-    rf = flags.select(F.col("k").alias("pkey_right"), F.col("has_mid").alias("r_mid"))
-    rows = (
-        crosswalks_m.filter(F.col("midblock") == "Y")
-        .join(street, "st_pkey")
-        .join(left, "pkey_left")
-        .join(right, "pkey_right")
-        .join(lf, "pkey_left", "left")
-        .join(rf, "pkey_right", "left")
-    )
+    rows = crosswalks_m.filter(F.col("midblock") == "Y").join(street, "st_pkey").join(left, "pkey_left").join(right, "pkey_right")
     px, py = F.col("geometry.x"), F.col("geometry.y")
     a = G.closest_point(G.segments(G.measured(F.col("l_line"))), px, py)
     b = G.closest_point(G.segments(G.measured(F.col("r_line"))), px, py)
-    line_m = F.array(G.point(a["x"], a["y"]), G.point(b["x"], b["y"]))
+    line = F.array(G.point(a["x"], a["y"]), G.point(b["x"], b["y"]))
+    return rows.select("objectid", "st_pkey", "pkey_left", "pkey_right", "region", "epsg", line.alias("geometry"))
+
+
+def flag_midblock_ramps(lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """Adds ``curbramps``: 1 if the sidewalks on both sides have a ramp along the way, else 0."""
+    lf = flags.select(F.col("k").alias("pkey_left"), F.col("has_mid").alias("l_mid"))
+    rf = flags.select(F.col("k").alias("pkey_right"), F.col("has_mid").alias("r_mid"))
+    both = F.coalesce(F.col("l_mid"), F.lit(False)) & F.coalesce(F.col("r_mid"), F.lit(False))
+    rows = lines.join(lf, "pkey_left", "left").join(rf, "pkey_right", "left")
+    return rows.select(*lines.columns, both.cast("int").alias("curbramps"))
+
+
+def midblock_crossings(crosswalks_m: DataFrame, pivot: DataFrame, lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """Midblock crossing lines in degrees with their curb ramp flag."""
+    rows = flag_midblock_ramps(midblock_lines(crosswalks_m, pivot, lines), flags)
     return rows.select(
-        "objectid",
-        "st_pkey",
-        P.lonlat_line(line_m, F.col("l_epsg")).alias("geometry"),
-        F.lit(True).alias("marked"),
-        (F.coalesce(F.col("l_mid"), F.lit(False)) & F.coalesce(F.col("r_mid"), F.lit(False))).cast("int").alias("curbramps"),
+        "objectid", "st_pkey", P.lonlat_line(F.col("geometry"), F.col("epsg")).alias("geometry"), F.lit(True).alias("marked"), "curbramps"
     )
 
 

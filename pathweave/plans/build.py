@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from pathweave.functions import geometry as G
 from pathweave.functions import projection as P
-from pathweave.operators import drawing as D
 from pathweave.operators import elevation as E
 from pathweave.operators import measure as M
 from pathweave.operators import osm as O
@@ -36,6 +35,7 @@ from pathweave.operators import spatial as SP
 from pathweave.operators import streets as S
 from pathweave.operators import surface as SF
 from pathweave.plans import city, survey
+from pathweave.plans import drawn as DN
 from pathweave.plans import elevation as PE
 from pathweave.plans import osm as PO
 from pathweave.session import broadcast_if_small, cut_lineage
@@ -268,97 +268,76 @@ def build_surveyed_network(spark: SparkSession, folder: str, flat_below: float =
 
 
 def build_centerline_network(spark: SparkSession, folder: str) -> DataFrame:
-    """Sidewalks, crossings and elevator paths drawn and annotated from the city inventories."""
+    """Sidewalks, crossings and elevator paths drawn and annotated from the city inventories.
+
+    Sidewalks are cut where crossings and elevator paths end on them.
+    """
     zones = city.region_zones(spark, folder)
-    hedges = city._half_edges(spark, folder, patched=True)
-    drawn = cut_lineage(D.draw_sidewalks(hedges))
+    network = DN.draw_network(spark, folder)
     layers = city.apply_street_layer_edits(spark, folder).groupBy(F.col("compkey").alias("st_pkey")).agg(F.min_by("layer", "objectid").alias("street_layer"))
     names = city.streets(spark, folder).groupBy(F.col("pkey").alias("st_pkey")).agg(F.min("name").alias("street_name")).join(layers, "st_pkey", "left")
-    patched = city.apply_sidewalk_edits(spark, folder).select(
-        F.col("pkey").alias("sw_pkey"), "surface", "width", "side"
-    ).dropDuplicates(["sw_pkey"])
-
-    # Inclines of the drawn sidewalks, then cuts where elevator paths end.
-    samples = PE.junction_samples_m(spark, folder)
-    z = end_elevations(drawn.select("edge_id", "forward", "region", "geometry"), ["edge_id", "forward"], samples)
-    walks = drawn.join(z, ["edge_id", "forward"], "left").withColumn("_len", G.planar_length(F.col("geometry")))
-    walks = walks.withColumn("incline", SF.incline(F.col("z0"), F.col("z1"), F.col("_len")))
-    ends = city.distinct_path_ends(spark, folder).withColumn("_eid", F.struct("x", "y")).select(
-        "_eid", "region", G.point(F.col("x"), F.col("y")).alias("p")
+    # Keys of added sidewalks are unique within a region only.
+    attributes = city.apply_sidewalk_edits(spark, folder).groupBy("region", F.col("pkey").alias("sw_pkey")).agg(
+        F.min(F.struct("surface", "width", "side")).alias("_a")
+    ).select("region", "sw_pkey", "_a.*")
+
+    z = end_elevations(network.sidewalks.select("side", "region", "geometry"), ["side"], PE.junction_samples_m(spark, folder))
+    whole = network.sidewalks.join(z, "side", "left").select(
+        F.col("side").alias("drawn"), "st_pkey", "sw_pkey", SF.incline(F.col("z0"), F.col("z1"), G.planar_length(F.col("geometry"))).alias("incline")
     )
-    keyed = walks.withColumn("_wid", F.struct("edge_id", "forward"))
-    near = SP.points_near_lines(ends, ["_eid"], keyed.select("_wid", "region", "geometry"), ["_wid"], 0.1, point="p")
-    cuts = (
-        near.join(keyed.select("_wid", "_len"), "_wid")
-        .filter((F.col("m") >= 0.01) & (F.col("m") < F.col("_len") - 0.01))
-        .groupBy("_wid")
-        .agg(F.array_sort(F.collect_set("m")).alias("cuts"))
-    )
-    pieces = M.split_at_measures(keyed.filter(F.col("_len") > 0).select("_wid", "geometry", "region"), cuts, ["_wid"])
-    walk_rows = pieces.join(keyed.drop("geometry", "region"), "_wid").join(names, "st_pkey", "left").join(patched, "sw_pkey", "left")
-    walk_rows = _with_epsg(walk_rows, zones)
-    sidewalks = walk_rows.select(
+    pieces = DN.split_drawn_sidewalks(network).withColumnRenamed("side", "drawn").join(whole, "drawn")
+    pieces = pieces.join(names, "st_pkey", "left").join(attributes, ["region", "sw_pkey"], "left")
+    sidewalks = _with_epsg(pieces, zones).select(
         F.lit("sidewalks").alias("layer_name"), "region", F.col("sw_pkey").alias("source_id"),
         F.lit("footway").alias("subclass"), F.lit("sidewalk").alias("footway"), "surface", "width",
         F.col("street_layer").alias("layer"),
         F.when(F.col("length") < 8, F.lit(0.0)).otherwise(F.col("incline")).alias("incline"),
         G.rnd(F.col("length"), 2).alias("length"),
         F.concat(F.lit("Sidewalk "), F.col("side"), F.lit(" of "), F.col("street_name")).alias("description"),
-        G.quantize(P.lonlat_line(F.col("geometry"), F.col("epsg")), 8).alias("geometry"),
+        _published("geometry"),
     )
 
-    # Corner crossings between the drawn sidewalks, straightened at T junctions.
-    drawn_lines = drawn.select(F.col("sw_pkey").alias("pkey"), "geometry").dropDuplicates(["pkey"])
-    order = hedges.select("edge_id", "forward", "rank", "n_out", "ccw_edge_id", "ccw_forward", "cw_edge_id", "cw_forward")
-    edges = hedges.select(
-        "edge_id", "forward", "pkey", "u_x", "u_y", "v_x", "v_y", "azimuth",
-        "pkey_left", "pkey_right", "sw_left", "sw_right", "region",
-    )
-    corners = S.corner_crossings(edges, order, drawn_lines)
-    corners = D.straighten_t_crossings(corners, hedges, drawn_lines).drop("straightened")
-    flags = S.ramp_flags(city._classified(spark, folder))
-    ramp_flag = S.flag_ramps_by_key(corners, flags)
-    corner_rows = corners.join(ramp_flag, ["edge_id", "forward"]).join(
-        hedges.select("edge_id", "forward", "region"), ["edge_id", "forward"]
-    )
-    crosswalks_m = city.in_meters(spark, folder, city.clean_crosswalks(spark, folder), points=["geometry"])
-    corner_lines = corner_rows.select(F.struct("edge_id", "forward").alias("_cid"), "region", "geometry")
-    marked = SP.points_near_lines(crosswalks_m.select("objectid", "region", "geometry"), ["objectid"], corner_lines, ["_cid"], 3.5, inclusive=False)
-    marked = marked.select("_cid").distinct().withColumn("_marked", F.lit(True))
-    has_walks = crosswalks_m.select("region").distinct().withColumn("_has", F.lit(True))
-    corner_rows = (
-        corner_rows.withColumn("_cid", F.struct("edge_id", "forward"))
-        .join(marked, "_cid", "left")
-        .join(has_walks, "region", "left")
-        .withColumn("marked", F.when(F.col("_has"), F.coalesce(F.col("_marked"), F.lit(False))))
-        .join(names, "st_pkey", "left")
-    )
-    mid = S.midblock_crossings(crosswalks_m, city.pivot_sidewalk_sides(spark, folder), city.sidewalk_lines_m(spark, folder), flags)
-    mid = mid.join(names, "st_pkey", "left").join(crosswalks_m.select("objectid", "region"), "objectid")
-    corner_out = _with_epsg(corner_rows, zones).select(
-        "region", "st_pkey", "street_name", "marked", "curbramps",
-        P.lonlat_line(F.col("geometry"), F.col("epsg")).alias("geometry"),
-    )
-    crossing_rows = corner_out.unionByName(mid.select("region", "st_pkey", "street_name", "marked", "curbramps", "geometry"))
+    crossing_rows = _with_epsg(_drawn_crossings(spark, folder, network), zones).join(names, "st_pkey", "left")
     crossings = crossing_rows.select(
         F.lit("crossings").alias("layer_name"), "region", F.col("st_pkey").alias("source_id"),
         F.lit("footway").alias("subclass"), F.lit("crossing").alias("footway"),
         F.when(F.col("marked"), F.lit("marked")).when(~F.col("marked"), F.lit("unmarked")).alias("crossing"),
         F.col("curbramps").cast("int").alias("curbramps"),
         F.concat(F.lit("Crossing at "), F.col("street_name")).alias("description"),
-        G.quantize(F.col("geometry"), 8).alias("geometry"),
+        _published("geometry"),
     )
 
-    # Elevator paths with both ends snapped onto sidewalks.
-    snapped = city.snap_elevator_path_ends(spark, folder).select("path_id", F.col("geometry").alias("_snapped"))
-    paths = city.elevator_paths(spark, folder).join(snapped, "path_id").withColumn("geometry", F.col("_snapped")).drop("_snapped")
-    lengths = city.in_meters(spark, folder, paths, lines=["geometry"]).select("path_id", G.planar_length(F.col("geometry")).alias("length"))
-    elevators = PB.standardize_elevator_paths(paths, lengths).withColumn("layer_name", F.lit("elevator_paths"))
-
+    lengths = network.paths.select("path_id", G.planar_length(F.col("geometry")).alias("length"))
+    elevators = PB.standardize_elevator_paths(network.paths.withColumn("geometry", _published("geometry")), lengths)
+    elevators = elevators.withColumn("layer_name", F.lit("elevator_paths"))
     out = sidewalks.unionByName(crossings, allowMissingColumns=True).unionByName(elevators, allowMissingColumns=True)
     return out.withColumn("length", F.coalesce(F.col("length"), G.rnd(G.haversine_length(F.col("geometry")), 1)))
 
 
+def _published(line: str) -> Column:
+    """A metric line in degrees with 8 decimals; ends that meet stay equal."""
+    return G.quantize(P.lonlat_line(F.col(line), F.col("epsg")), 8).alias(line)
+
+
+def _drawn_crossings(spark: SparkSession, folder: str, network: DN.DrawnNetwork) -> DataFrame:
+    """Corner and midblock crossings: region, st_pkey, marked, curbramps, geometry (meters)."""
+    # Ramps name the inventory's sidewalks, crossings the drawn lines.
+    sides = network.edges.select(F.struct("edge_id", "forward").alias("side"), F.col("pkey_left").alias("k"))
+    flags = sides.join(S.ramp_flags(city._classified(spark, folder)), "k").drop("k").withColumnRenamed("side", "k")
+    corners = network.corners.join(S.flag_ramps_by_key(network.corners, flags), ["edge_id", "forward"])
+    corners = corners.withColumn("crossing_id", F.struct("edge_id", "forward"))
+
+    painted = city.in_meters(spark, folder, city.clean_crosswalks(spark, folder), points=["geometry"])
+    near = SP.points_near_lines(painted, ["objectid"], corners.select("crossing_id", "region", "geometry"), ["crossing_id"], 3.5, inclusive=False)
+    marked = near.select("crossing_id").distinct().withColumn("_marked", F.lit(True))
+    surveyed = painted.select("region").distinct().withColumn("_surveyed", F.lit(True))
+    corners = corners.join(marked, "crossing_id", "left").join(surveyed, "region", "left").withColumn(
+        "marked", F.when(F.col("_surveyed"), F.coalesce(F.col("_marked"), F.lit(False)))
+    )
+    midblock = S.flag_midblock_ramps(network.midblock, flags).withColumn("marked", F.lit(True))
+    columns = ["region", "st_pkey", "marked", "curbramps", "geometry"]
+    return corners.select(*columns).unionByName(midblock.select(*columns))
+
 
 # ---------------------------------------------------------------- writing a build
 

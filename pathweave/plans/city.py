@@ -298,38 +298,14 @@ def nearest_sidewalk_per_ramp(spark: SparkSession, folder: str) -> DataFrame:
 
 def snap_elevator_path_ends(spark: SparkSession, folder: str) -> DataFrame:
     """Elevator paths with both ends moved onto the nearest sidewalk whose widened box holds them."""
+    degrees = elevator_paths(spark, folder).select("path_id", F.col("geometry").alias("degrees"))
     paths = cut_lineage(in_meters(spark, folder, elevator_paths(spark, folder), lines=["geometry"]))
-    walks = _metric_sidewalk_lines(spark, folder)
-    g = F.col("geometry")
-    ends = paths.filter(F.size(g) >= 1).select(
-        "path_id", "region",
-        F.inline(F.array(
-            F.struct(F.lit(True).alias("is_start"), G.first_point(g).alias("p")),
-            F.struct(F.lit(False).alias("is_start"), G.last_point(g).alias("p")),
-        )),
-    )
-    cands = SP.boxes_containing_points(ends, ["path_id", "is_start"], walks, ["sidewalk_objectid"], 1.0, point="p")
-    scored = (
-        cands.join(ends, ["path_id", "is_start"])
-        .join(walks.select("sidewalk_objectid", F.col("geometry").alias("line")), "sidewalk_objectid")
-        .withColumn("_c", G.closest_point(G.segments(G.measured(F.col("line"))), F.col("p.x"), F.col("p.y")))
-    )
-    best = scored.groupBy("path_id", "is_start").agg(
-        F.min(F.struct(F.col("_c.d2"), F.col("sidewalk_objectid"), F.col("_c.x"), F.col("_c.y"))).alias("_b")
-    )
-    start = best.filter(F.col("is_start")).select("path_id", G.point(F.col("_b.x"), F.col("_b.y")).alias("q0"))
-    end = best.filter(~F.col("is_start")).select("path_id", G.point(F.col("_b.x"), F.col("_b.y")).alias("q1"))
-    rows = paths.join(start, "path_id", "left").join(end, "path_id", "left")
-    n = F.size(g)
-    moved = F.transform(
-        g,
-        lambda p, i: F.when((i == n - 1) & F.col("q1").isNotNull(), F.col("q1"))
-        .when((i == 0) & F.col("q0").isNotNull(), F.col("q0"))
-        .otherwise(p),
-    )
+    placed = SP.path_ends_on_lines(paths, "path_id", _metric_sidewalk_lines(spark, folder), "sidewalk_objectid")
+    start, end = (F.when(F.col(q).isNotNull(), P.lonlat_point(F.col(q), F.col("epsg"))) for q in ("q0", "q1"))
+    rows = placed.join(degrees, "path_id").withColumn("first", start).withColumn("last", end)
     return rows.select(
         "path_id",
-        P.lonlat_line(moved, F.col("epsg")).alias("geometry"),
+        SP.with_ends(F.col("degrees"), F.col("first"), F.col("last")).alias("geometry"),
         F.col("q0").isNotNull().alias("start_snapped"),
         F.col("q1").isNotNull().alias("end_snapped"),
     )
@@ -337,18 +313,8 @@ def snap_elevator_path_ends(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_sidewalks_at_path_ends(spark: SparkSession, folder: str) -> DataFrame:
     """Sidewalks cut where elevator paths end on or near them; short pieces flagged flat."""
-    walks = sidewalks_m(spark, folder).filter(F.size("geometry") >= 2)
-    walks = walks.withColumn("_len", G.planar_length(F.col("geometry"))).filter(F.col("_len") > 0)
-    ends = distinct_path_ends(spark, folder).withColumn("_eid", F.struct("x", "y")).select(
-        "_eid", "region", G.point(F.col("x"), F.col("y")).alias("p")
-    )
-    near = SP.points_near_lines(ends, ["_eid"], walks.select("objectid", "region", "geometry"), ["objectid"], 0.1, point="p")
-    cuts = (
-        near.join(walks.select("objectid", "_len"), "objectid")
-        .filter((F.col("m") >= 0.01) & (F.col("m") < F.col("_len") - 0.01))
-        .groupBy("objectid")
-        .agg(F.array_sort(F.collect_set("m")).alias("cuts"))
-    )
+    walks = sidewalks_m(spark, folder).filter((F.size("geometry") >= 2) & (G.planar_length(F.col("geometry")) > 0))
+    cuts = SP.cuts_at_ends(distinct_path_ends(spark, folder), walks, "objectid")
     pieces = M.split_at_measures(walks.select("objectid", "geometry", "region"), cuts, ["objectid"])
     return pieces.select("objectid", "piece", "geometry", "length", (F.col("length") < 8).alias("flat"))
 

@@ -164,4 +164,6 @@ def update_current_ways(spark: SparkSession, landing: str, table: str, checkpoin
 def stream_current_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Current nodes from the landed node table read as a stream, with a new state table in the shared folder."""
     run = f"{shared_folder(spark)}/current-nodes/{uuid.uuid4().hex}"
-    return update_current_nodes(spark, f"{folder.rstrip('/')}/osm_nodes.parquet", f"{run}/state", f"{run}/progress")
+    # As a pattern, the path may name one file or a folder of files.
+    landed = f"{folder.rstrip('/')}/osm_nodes.parquet*"
+    return update_current_nodes(spark, landed, f"{run}/state", f"{run}/progress")

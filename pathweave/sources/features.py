@@ -1,8 +1,8 @@
 """GeoJSON features and JSON edit patches read into DataFrames.
 
 A FeatureCollection file is parsed by Spark's JSON source (one task per
-file, many files in parallel); newline-delimited features, one per line,
-split across tasks like any text.  Coordinates are first read as raw JSON
+file, many files in parallel); files with one feature per line, in a
+collection or not, split across tasks like any text.  Coordinates are first read as raw JSON
 text and then decoded by geometry type, so points, lines and multi-part
 lines share one read.  Missing properties are null.
 """
@@ -20,7 +20,7 @@ def _geometry_type() -> T.StructType:
     return T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())])
 
 
-def _feature_type(properties: T.StructType) -> T.StructType:
+def _feature_type(properties: T.DataType) -> T.StructType:
     return T.StructType(
         [
             T.StructField("type", T.StringType()),
@@ -46,6 +46,16 @@ def lines_of(coordinates: Column) -> Column:
     return F.transform(F.from_json(coordinates, "array<array<array<double>>>"), lambda ln: F.transform(ln, _pt))
 
 
+def feature_lines(spark: SparkSession, path: str, properties: T.DataType) -> DataFrame:
+    """``g``, ``p`` and ``file`` of the features of text files with one feature per line.
+
+    Separating commas and the first and last line of a collection are skipped.
+    """
+    text = F.btrim(F.col("value"), F.lit(", \t\r"))
+    lines = spark.read.text(path).select(F.from_json(text, _feature_type(properties)).alias("f"), F.col("_metadata.file_path").alias("file"))
+    return lines.where("f.type = 'Feature'").select(F.col("f.geometry").alias("g"), F.col("f.properties").alias("p"), "file")
+
+
 def read_features(spark: SparkSession, path: str, properties: T.StructType, one_per_line: bool = False) -> DataFrame:
     """One row per feature: the declared properties, ``geometry_type`` and decoded geometry columns.
 
@@ -55,7 +65,7 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType, one_
     shape their table needs.
     """
     if one_per_line:
-        feats = spark.read.schema(_feature_type(properties)).json(path).select(F.col("geometry").alias("g"), F.col("properties").alias("p"))
+        feats = feature_lines(spark, path, properties).select("g", "p")
     else:
         schema = T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(_feature_type(properties)))])
         raw = spark.read.option("multiLine", True).schema(schema).json(path)

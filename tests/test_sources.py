@@ -1,5 +1,6 @@
 """Readers of OSM XML, GeoJSON features and edit patches, checked on files the tests write."""
 
+import glob
 import json
 import os
 import tempfile
@@ -67,7 +68,9 @@ def test_geojson_round_trip(spark):
     features = rows.select(GJ.feature_json(GJ.line_geometry(F.col("geometry")), [F.col("id"), F.col("name")]).alias("feature"))
     GJ.write_collection(features, out)
     props = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
-    back = read_features(spark, os.path.join(out, "collection=all"), props)
+    text = "".join(open(part).read() for part in sorted(glob.glob(f"{out}/part-*")))
+    assert len(json.loads(text)["features"]) == 2
+    back = read_features(spark, out, props, one_per_line=True)
     got = sorted((r["id"], r["name"], [(p["x"], p["y"]) for p in r["line"]], r["geometry_type"]) for r in back.collect())
     assert got == [(1, "a", [(1.5, 2.0), (3.0, 4.25)], "LineString"), (2, None, [(-1.0, 0.5), (0.0, 0.0)], "LineString")]
 
@@ -111,12 +114,12 @@ def test_release_and_catalog_round_trip_through_geojson(spark, small):
     run = tempfile.mkdtemp(prefix="release-")
     publish.write_release(spark, small, run)
     props = T.StructType([T.StructField("region", T.StringType()), T.StructField("layer_name", T.StringType()), T.StructField("length", T.DoubleType())])
-    network = read_features(spark, os.path.join(run, "network", "collection=all"), props)
+    network = read_features(spark, os.path.join(run, "network"), props, one_per_line=True)
     merged = publish.merge_region_outputs(spark, small)
     assert network.count() == merged.count()
     by_layer = {r["layer_name"]: r["count"] for r in network.groupBy("layer_name").count().collect()}
     assert by_layer == {r["layer_name"]: r["count"] for r in merged.groupBy("layer_name").count().collect()}
-    regions = read_features(spark, os.path.join(run, "regions", "collection=all"), T.StructType([T.StructField("key", T.StringType())]))
+    regions = read_features(spark, os.path.join(run, "regions"), T.StructType([T.StructField("key", T.StringType())]), one_per_line=True)
     assert regions.count() == publish.publish_region_catalog(spark, small).count()
     polygons = regions.filter(F.col("geometry_type") == "Polygon").collect()
     assert polygons
