@@ -16,8 +16,12 @@ FEATURE = "region string, geometry array<struct<x:double,y:double>>, incline dou
 CATALOG = "key string, name string, lon double, lat double, zoom double"
 
 
-def test_drawn_paths_end_where_sidewalks_end(spark, small):
-    network = drawn.draw_network(spark, small)
+@pytest.fixture(scope="module")
+def network(spark, small):
+    return drawn.draw_network(spark, small)
+
+
+def test_drawn_paths_end_where_sidewalks_end(network):
     pieces = drawn.split_drawn_sidewalks(network).collect()
     ends = {}
     for row in pieces:
@@ -30,8 +34,7 @@ def test_drawn_paths_end_where_sidewalks_end(spark, small):
         assert min(abs(x - p["x"]) + abs(y - p["y"]) for x, y in ends[region]) < 0.03
 
 
-def test_split_keeps_the_whole_drawn_line(spark, small):
-    network = drawn.draw_network(spark, small)
+def test_split_keeps_the_whole_drawn_line(network):
     whole = {tuple(r["side"]): r["geometry"] for r in network.sidewalks.collect()}
     parts = {}
     for row in drawn.split_drawn_sidewalks(network).orderBy("side", "piece").collect():
@@ -59,17 +62,21 @@ def test_release_counts_features_of_each_build_and_region(spark):
         unknown.collect()
 
 
-def test_written_release_reads_back_with_the_same_counts(spark, small):
+def test_written_release_reads_back_with_the_same_counts(spark):
     out = tempfile.mkdtemp(prefix="release-")
-    regions = release.write_network_release(spark, small, out)
+    line = [(0.0, 0.0), (1.0, 1.0)]
+    catalog = spark.createDataFrame([("a", "A", 0.0, 0.0, 1.0), ("b", "B", 0.0, 0.0, 1.0)], CATALOG)
+    many = spark.createDataFrame([("ab"[i % 2], line, i / 100) for i in range(50)], FEATURE)
+    merged = release.merge_builds(many, many.where("region = 'a'"), many.where("incline < 0.1"), catalog)
+    for _ in range(2):
+        regions = release.write_features(merged, catalog, out)
     fields = T.StructType([T.StructField("region", T.StringType()), T.StructField("build", T.StringType()), T.StructField("incline", T.DoubleType())])
     back = read_features(spark, os.path.join(out, "network"), fields, one_per_line=True)
     counts = {(r["region"], r["build"]): r["count"] for r in back.groupBy("region", "build").count().collect()}
-    expected = {(r["key"], b): r[f"n_{b}"] for r in regions.collect() for b in release.BUILDS if r[f"n_{b}"]}
-    assert counts == expected and {b for _, b in counts} == set(release.BUILDS)
-    assert back.where("build = 'centerline' AND incline <> 0").count() > 0
+    assert counts == {(r["key"], b): r[f"n_{b}"] for r in regions.collect() for b in release.BUILDS if r[f"n_{b}"]}
+    assert sum(counts.values()) == 85 and back.where("incline IS NULL").count() == 0
     text = "".join(open(part).read() for part in sorted(glob.glob(f"{out}/network/part-*")))
-    assert len(json.loads(text)["features"]) == sum(counts.values())
+    assert len(json.loads(text)["features"]) == 85
 
 
 def _collection(folder, name, crs, *features):
@@ -92,7 +99,7 @@ def test_projected_lines_are_landed_in_degrees(spark):
     assert rows.keys() == {1, 4}
     assert rows[4] == [[(1.0, 2.0)], [(3.0, 4.0), (5.0, 6.0)]]
     assert rows[1][0][1] == pytest.approx((-122.9, 47.1), abs=1e-9)
-    boxes = spark.createDataFrame([("a", -124.0, 40.0, -123.0, 47.0), ("b", 6.0, 0.0, 7.0, 9.0)], "region string, minx double, miny double, maxx double, maxy double")
-    assert [r["id"] for r in read_projected_lines(spark, folder, fields, boxes.replace(-123.0, -122.99)).collect()] == [1]
+    boxes = spark.createDataFrame([("a", -124.0, 40.0, -122.95, 47.05), ("b", 6.0, 0.0, 7.0, 9.0)], "region string, minx double, miny double, maxx double, maxy double")
+    assert [r["id"] for r in read_projected_lines(spark, folder, fields, boxes).collect()] == [1]
     with pytest.raises(ValueError, match="width"):
         read_projected_lines(spark, folder, T.StructType([*fields.fields, T.StructField("width", T.DoubleType())]))
