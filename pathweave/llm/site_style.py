@@ -4,8 +4,9 @@ Pages of one host share a template.  Their DOMs are merged into one tree of
 style nodes (tag and class paths), and the importance of each node is the
 entropy of what stands there: content that is the same on most pages, in the
 same presentation, is unimportant.  Such branches are removed from every page,
-and so are elements whose tag, role or class names them as menus, headers,
-footers, sidebars, notices, adverts, forms or comments.
+also inside an article, which only adds to the importance of what it holds.
+Elements whose tag, role or class names them as menus, headers, footers,
+sidebars, notices, adverts, forms or comments are removed too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +36,8 @@ NOISE_NAMES = frozenset(
     toolbar topbar widget""".split()
 )
 MAIN_TAGS = frozenset(["article", "main"])
+#: What standing in an article multiplies the importance of a branch by.
+MAIN_WEIGHT = 1.2
 #: Inline elements do not end a block of text.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -52,7 +56,24 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-Block = tuple[str, bool, str]
+
+@dataclass(slots=True, eq=False)
+class Branch:
+    """An element of a page: its style path, the element around it and what its markup multiplies its importance by."""
+
+    path: str
+    parent: Branch | None = None
+    weight: float = 1.0
+
+    def outward(self) -> Iterator[Branch]:
+        """The branch and those around it, without the page itself."""
+        branch = self
+        while branch.parent is not None:
+            yield branch
+            branch = branch.parent
+
+
+Block = tuple[Branch, str]
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -73,22 +94,22 @@ def _is_noise(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """(style path, inside an article, text) of every block outside page furniture, in order.
+    """The innermost branch and the text of every block outside page furniture, in order.
 
     Broken markup is read leniently: an end tag closes what is open inside its
     element, and end tags without a start are skipped.
     """
     blocks: list[Block] = []
-    # Open elements: tag, style path, whether it or an element around it is furniture, is the main part.
-    opened = [("", "", False, False)]
+    # Open elements: tag, branch, whether it or an element around it is furniture, is the main part.
+    opened = [("", Branch(""), False, False)]
     pieces: list[str] = []
 
     def flush() -> None:
-        _, path, noise, main = opened[-1]
+        _, branch, noise, _ = opened[-1]
         if pieces and not noise:
             text = " ".join("".join(pieces).split())
             if text:
-                blocks.append((path, main, text))
+                blocks.append((branch, text))
         pieces.clear()
 
     at = 0
@@ -114,11 +135,12 @@ def page_blocks(page: str) -> list[Block]:
         flush()
         if tag in CLOSES_ITSELF and opened[-1][0] == tag:
             opened.pop()
-        _, path, noise, main = opened[-1]
+        _, around, noise, main = opened[-1]
         attributes = _attributes(token["attributes"])
         name = tag + "".join(f".{c}" for c in sorted(attributes.get("class", "").split()))
         main = main or tag in MAIN_TAGS or attributes.get("role") == "main"
-        opened.append((tag, f"{path}>{name}", noise or _is_noise(tag, attributes, main), main))
+        branch = Branch(f"{around.path}>{name}", around, MAIN_WEIGHT if main else 1.0)
+        opened.append((tag, branch, noise or _is_noise(tag, attributes, main), main))
     if not opened[-1][2]:
         pieces.append(html.unescape(page[at:]))
     flush()
@@ -130,22 +152,25 @@ def _texts(column: pa.Array) -> list[str]:
 
 
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every style node of a page outside its article: digests of its content and its presentation."""
+    """For every style node of a page: digests of the whole page's text, of its content and of its presentation."""
+
+    def digest(text: str) -> int:
+        return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), signed=True)
+
     for batch in batches:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
             content: dict[str, list[str]] = {}
-            for path, main, text in page_blocks(page):
-                if main:
-                    continue
-                steps = path.split(">")
-                for depth in range(2, len(steps) + 1):
-                    content.setdefault(">".join(steps[:depth]), []).append(f"{'>'.join(steps[depth:])}\n{text}")
+            blocks = page_blocks(page)
+            whole = digest("\n".join(text for _, text in blocks))
+            for innermost, text in blocks:
+                for branch in innermost.outward():
+                    content.setdefault(branch.path, []).append(f"{innermost.path[len(branch.path) :]}\n{text}")
             for path, parts in content.items():
                 shape = "|".join(p.partition("\n")[0] for p in parts)
-                rows.append((host, path, *(int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), signed=True) for x in ("\n".join(parts), shape))))
-        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.string(), pa.string(), pa.int64(), pa.int64()])]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "path", "content", "presentation"])
+                rows.append((host, path, whole, digest("\n".join(parts)), digest(shape)))
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()])]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "path", "page", "content", "presentation"])
 
 
 def host_of(url: Column) -> Column:
@@ -155,14 +180,15 @@ def host_of(url: Column) -> Column:
 
 
 def unimportant_styles(pages: DataFrame, page_html: str = "html", url: str = "url", least_pages: int = 10, least_importance: float = 0.5, content_weight: float = 0.9) -> DataFrame:
-    """``host`` and ``styles``: the style nodes to remove from its pages.
+    """``host`` and ``styles``: its style nodes of low importance, as a share of ``least_importance``.
 
     Importance is the entropy of a node's content over the pages that have
     it, as a share of the largest possible, mixed with that of its
     presentation.  Nodes on fewer than ``least_pages`` pages are important.
+    Pages with the same text count once, so copies do not make it unimportant.
     """
     nodes = pages.select(host_of(F.col(url)).alias("host"), F.col(page_html).alias("html")).where("host IS NOT NULL")
-    nodes = cut_lineage(nodes.mapInArrow(_style_nodes, "host string, path string, content long, presentation long"))
+    nodes = cut_lineage(nodes.mapInArrow(_style_nodes, "host string, path string, page long, content long, presentation long").dropDuplicates(["host", "path", "page"]))
 
     def entropy(feature: str) -> DataFrame:
         counts = nodes.groupBy("host", "path", feature).agg(F.count("*").alias("n"))
@@ -170,21 +196,33 @@ def unimportant_styles(pages: DataFrame, page_html: str = "html", url: str = "ur
         return spread.select("host", "path", (1 - F.col("same") / (F.col("pages") * F.log("pages"))).alias(f"{feature}_entropy"))
 
     importance = content_weight * F.col("content_entropy") + (1 - content_weight) * F.col("presentation_entropy")
-    low = entropy("content").join(entropy("presentation"), ["host", "path"]).where(importance < least_importance)
-    return low.groupBy("host").agg(F.collect_list("path").alias("styles"))
+    low = entropy("content").join(entropy("presentation"), ["host", "path"]).select("host", "path", (importance / least_importance).alias("importance")).where("importance < 1")
+    return low.groupBy("host").agg(F.collect_list(F.struct("path", "importance")).alias("styles"))
 
 
-def main_text(blocks: list[Block], styles: frozenset[str]) -> str:
-    """The blocks of the article, or without one all blocks outside unimportant branches."""
-    own = [text for _, main, text in blocks if main]
-    if not own:
-        own = [text for path, _, text in blocks if not any(path == s or path.startswith(s + ">") for s in styles)]
-    return " ".join(own)
+def main_text(blocks: list[Block], importance: dict[str, float]) -> str:
+    """The blocks outside unimportant branches.
+
+    ``importance`` has the style paths of the site, 1 being the least that is
+    kept; paths that it lacks are important.
+    """
+    kept: dict[Branch, bool] = {}
+    for innermost, _ in blocks:
+        unknown = []
+        around = True
+        for branch in innermost.outward():
+            if branch in kept:
+                around = kept[branch]
+                break
+            unknown.append(branch)
+        for branch in reversed(unknown):
+            around = kept[branch] = around and importance.get(branch.path, 1.0) * branch.weight >= 1
+    return " ".join(text for branch, text in blocks if kept.get(branch, True))
 
 
 @F.arrow_udf(StringType())
 def _extract(page: pa.Array, styles: pa.Array) -> pa.Array:
-    return pa.array([main_text(page_blocks(p), frozenset(s or ())) for p, s in zip(_texts(page), styles.to_pylist())], pa.string())
+    return pa.array([main_text(page_blocks(p), {x["path"]: x["importance"] for x in s or ()}) for p, s in zip(_texts(page), styles.to_pylist())], pa.string())
 
 
 def extract_pages(pages: DataFrame, page_html: str = "html", url: str = "url", **settings) -> DataFrame:

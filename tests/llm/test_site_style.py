@@ -11,8 +11,8 @@ PAGE = """<!DOCTYPE html><html><head><title>No title</title><style>p{}</style></
 <section class="comments"><article><p>Great post!</article></section><footer>&copy; me</footer></body></html>"""
 
 
-def text(page, styles=()):
-    return style.main_text(style.page_blocks(page), frozenset(styles))
+def text(page):
+    return style.main_text(style.page_blocks(page), {})
 
 
 def test_only_the_article_is_left():
@@ -51,3 +51,15 @@ def test_branches_that_repeat_across_a_site_are_removed(spark):
     assert texts[100] == "Welcome to our site Call us today Story small 0 of many"
     assert texts[200].endswith("Story none 0 of many") and texts[201] == texts[202] == ""
     assert style.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_site_boxes_in_articles_go_and_text_beside_a_teaser_stays(spark):
+    def page(i):
+        return f"<body><article><p>Teaser {i}</p><div class=x1><p>Read our magazine</p></div></article><div class=x2><p>Long story {i}</p></div></body>"
+
+    rows = [(i, f"https://site.example/{i}", page(i)) for i in range(20)]
+    # Copies of one page do not make its text part of the template.
+    rows += [(100 + i, f"https://site.example/copy{i}", page(0)) for i in range(60)]
+    extracted = style.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r["page"]["page_id"]: r["text"] for r in extracted.collect()}
+    assert texts == {i: f"Teaser {i if i < 100 else 0} Long story {i if i < 100 else 0}" for i in texts} and len(texts) == 80
