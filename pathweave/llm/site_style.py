@@ -5,8 +5,10 @@ style nodes (tag and class paths), and the importance of each node is the
 entropy of what stands there: content that is the same on most pages, in the
 same presentation, is unimportant.  Such branches are removed from every page,
 also inside an article, which only adds to the importance of what it holds.
-Elements whose tag, role or class names them as menus, headers, footers,
-sidebars, notices, adverts, forms or comments are removed too.
+Elements whose tag or role makes them menus, headers, footers, notices or
+forms are removed too.  A class name or id that says so only lowers the
+importance of a branch, and says nothing about one that holds the page's
+article or most of its text.
 """
 
 from __future__ import annotations
@@ -27,14 +29,19 @@ from pathweave.session import cut_lineage
 #: Elements that never hold main text.
 NOISE_TAGS = frozenset("aside audio button canvas datalist dialog footer form head header iframe input label menu nav noframes noscript object select style script svg template textarea title video".split())
 NOISE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-#: Words in class names and ids that mark page furniture.
+#: Words in class names and ids that hint at page furniture.
 NOISE_NAMES = frozenset(
     """ad ads adbox adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    commentlist consent cookie cookies copyright discussion disqus footer gdpr header login masthead menu modal nav navbar
+    commentlist consent cookie cookies copyright discussion disqus footer gdpr login masthead menu modal nav navbar
     navigation newsletter notice notices notification outbrain pager pagination popup promo promoted promotion related
     reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription taboola
-    toolbar topbar widget""".split()
+    toolbar topbar""".split()
 )
+#: Words that content carries as often; they only tip the scales for branches that repeat across a site.
+LAYOUT_NAMES = frozenset(["header", "widget"])
+LAYOUT_WEIGHT = 0.6
+#: Importance of branches that a site's pages say nothing about, in shares of the least that is kept.
+UNKNOWN = 2.0
 MAIN_TAGS = frozenset(["article", "main"])
 #: What standing in an article multiplies the importance of a branch by.
 MAIN_WEIGHT = 1.2
@@ -59,11 +66,18 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True, eq=False)
 class Branch:
-    """An element of a page: its style path, the element around it and what its markup multiplies its importance by."""
+    """An element of a page: its style path, the element around it and what its markup multiplies its importance by.
+
+    ``names`` are the words in its class and id that hint at furniture,
+    ``size`` is the length of its text.
+    """
 
     path: str
     parent: Branch | None = None
     weight: float = 1.0
+    main: bool = False
+    names: frozenset[str] = frozenset()
+    size: int = 0
 
     def outward(self) -> Iterator[Branch]:
         """The branch and those around it, without the page itself."""
@@ -87,10 +101,49 @@ def _is_noise(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
         return False
     if attributes.get("role", "").lower() in NOISE_ROLES or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if re.search(r"display\s*:\s*none", attributes.get("style", ""), re.IGNORECASE):
-        return True
+    return bool(re.search(r"display\s*:\s*none", attributes.get("style", ""), re.IGNORECASE))
+
+
+def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """Words in the class and id of an element that hint at furniture."""
+    if not attributes or tag in MAIN_TAGS or tag in ("html", "body"):
+        return frozenset()
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    return tag not in MAIN_TAGS and any(name.lower() in NOISE_NAMES for name in _NAME.findall(names))
+    return frozenset(name.lower() for name in _NAME.findall(names)) & (NOISE_NAMES | LAYOUT_NAMES)
+
+
+def _weigh_names(blocks: list[Block]) -> None:
+    """Lowers the weight of branches whose names hint at furniture.
+
+    Names do not count for a branch with the page's article, the longest one,
+    or most of its text, nor do words whose branches together hold most of it.
+    """
+    named, articles = {}, {}
+    for innermost, text in blocks:
+        for branch in innermost.outward():
+            branch.size += len(text)
+            if branch.names:
+                named[branch] = None
+            if branch.main:
+                articles[branch] = None
+    if not named:
+        return
+    total = sum(len(text) for _, text in blocks)
+    article = max(articles, key=lambda b: b.size, default=None)
+    exempt = set(article.outward()) if article else set()
+    exempt.update(b for b in named if 2 * b.size > total)
+    marked: dict[str, int] = {}
+    for innermost, text in blocks:
+        for name in frozenset().union(*(b.names for b in innermost.outward() if b not in exempt)):
+            marked[name] = marked.get(name, 0) + len(text)
+    for branch in named:
+        names = {name for name in branch.names if 2 * marked.get(name, 0) <= total}
+        if branch not in exempt and names:
+            branch.weight *= 0 if names & NOISE_NAMES else LAYOUT_WEIGHT
+
+
+def _stands_out(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
+    return _is_noise(tag, attributes, in_main) or bool(_hints(tag, attributes) & NOISE_NAMES)
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -124,7 +177,7 @@ def page_blocks(page: str) -> list[Block]:
             if tag in ("br", "hr"):
                 pieces.append(" ")
             continue
-        if tag in INLINE_TAGS and not token["end"] and not (token["attributes"] and _is_noise(tag, _attributes(token["attributes"]), opened[-1][3])):
+        if tag in INLINE_TAGS and not token["end"] and not (token["attributes"] and _stands_out(tag, _attributes(token["attributes"]), opened[-1][3])):
             continue
         if token["end"]:
             if any(e[0] == tag for e in opened[1:]):
@@ -138,12 +191,14 @@ def page_blocks(page: str) -> list[Block]:
         _, around, noise, main = opened[-1]
         attributes = _attributes(token["attributes"])
         name = tag + "".join(f".{c}" for c in sorted(attributes.get("class", "").split()))
-        main = main or tag in MAIN_TAGS or attributes.get("role") == "main"
-        branch = Branch(f"{around.path}>{name}", around, MAIN_WEIGHT if main else 1.0)
+        article = tag in MAIN_TAGS or attributes.get("role") == "main"
+        main = main or article
+        branch = Branch(f"{around.path}>{name}", around, MAIN_WEIGHT if main else 1.0, article, _hints(tag, attributes))
         opened.append((tag, branch, noise or _is_noise(tag, attributes, main), main))
     if not opened[-1][2]:
         pieces.append(html.unescape(page[at:]))
     flush()
+    _weigh_names(blocks)
     return blocks
 
 
@@ -180,7 +235,7 @@ def host_of(url: Column) -> Column:
 
 
 def unimportant_styles(pages: DataFrame, page_html: str = "html", url: str = "url", least_pages: int = 10, least_importance: float = 0.5, content_weight: float = 0.9) -> DataFrame:
-    """``host`` and ``styles``: its style nodes of low importance, as a share of ``least_importance``.
+    """``host`` and ``styles``: its style nodes that may be removed, with their importance as a share of ``least_importance``.
 
     Importance is the entropy of a node's content over the pages that have
     it, as a share of the largest possible, mixed with that of its
@@ -196,7 +251,7 @@ def unimportant_styles(pages: DataFrame, page_html: str = "html", url: str = "ur
         return spread.select("host", "path", (1 - F.col("same") / (F.col("pages") * F.log("pages"))).alias(f"{feature}_entropy"))
 
     importance = content_weight * F.col("content_entropy") + (1 - content_weight) * F.col("presentation_entropy")
-    low = entropy("content").join(entropy("presentation"), ["host", "path"]).select("host", "path", (importance / least_importance).alias("importance")).where("importance < 1")
+    low = entropy("content").join(entropy("presentation"), ["host", "path"]).select("host", "path", (importance / least_importance).alias("importance")).where(F.col("importance") < 1 / LAYOUT_WEIGHT)
     return low.groupBy("host").agg(F.collect_list(F.struct("path", "importance")).alias("styles"))
 
 
@@ -216,7 +271,7 @@ def main_text(blocks: list[Block], importance: dict[str, float]) -> str:
                 break
             unknown.append(branch)
         for branch in reversed(unknown):
-            around = kept[branch] = around and importance.get(branch.path, 1.0) * branch.weight >= 1
+            around = kept[branch] = around and importance.get(branch.path, UNKNOWN) * branch.weight >= 1
     return " ".join(text for branch, text in blocks if kept.get(branch, True))
 
 

@@ -63,3 +63,17 @@ def test_site_boxes_in_articles_go_and_text_beside_a_teaser_stays(spark):
     extracted = style.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
     texts = {r["page"]["page_id"]: r["text"] for r in extracted.collect()}
     assert texts == {i: f"Teaser {i if i < 100 else 0} Long story {i if i < 100 else 0}" for i in texts} and len(texts) == 80
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<div class='content has-sidebar'><article><p>The story</p></article><div class=sidebar>Side</div></div>", "The story"),
+        ("<div class='elementor-widget-container'><article>The story</article></div>", "The story"),
+        ("<article><div class='entry-header'><h1>Heading</h1></div><p>The story</p></article>", "Heading The story"),
+        ("<div class='content has-sidebar'><p>A long story without an article</p></div><div id=sidebar>Side</div>", "A long story without an article"),
+        ("<div class=promo-text>First part</div><div class=promo-text>Second part</div><div class=ad>Buy</div>", "First part Second part"),
+    ],
+)
+def test_names_alone_do_not_remove_the_story(page, expected):
+    assert text(page) == expected
