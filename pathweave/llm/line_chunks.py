@@ -1,10 +1,10 @@
 """Removes runs of lines that repeat across documents.
 
-Every text is cut into chunks of lines at boundaries that depend only on the
-lines around them (a rolling hash over two line hashes), so the same passage
-is cut alike wherever it stands.  Chunks whose hashes repeat anywhere in the
-corpus are compared byte for byte with their first occurrence, and all later
-ones are removed.  Everything is built from DataFrame functions.
+Every two neighboring lines with words are a passage, so a repeated run of
+lines is found whole, however short it is and whatever stands beside it.  A
+long line, and the only line of a text, are passages of their own.  Passages
+are known by a cryptographic digest; all but the first occurrence of each are
+removed.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,64 +16,40 @@ from pathweave.llm.columns import WORD, let, whole_row
 from pathweave.session import cut_lineage
 
 
-def line_chunks(text: Column, mean_lines: int = 3, long_line: int = 50) -> Column:
-    """The removable chunks of a text: ``array<struct<start, length, hash>>`` in lines from 1.
+def line_chunks(text: Column, long_line: int = 50) -> Column:
+    """The removable passages of a text: ``array<struct<start, length, hash>>`` in lines from 1.
 
-    A chunk ends where the hash of a line and the one before it is divisible
-    by ``mean_lines``.  A line of ``long_line`` words or more is a chunk of
-    its own.  Chunks of one shorter line, or without words, are left out:
-    they are never removed.
+    Each line with words makes one with the next such line; blank lines
+    between them belong to it.  A line of ``long_line`` words or more is also
+    one by itself, and so is the only line with words of a text, which equals
+    only other such texts.
     """
 
-    def ends(lines: Column) -> Column:
-        def cut(line: Column, i: Column) -> Column:
-            rolling = F.xxhash64(line["hash"], F.get(lines, i - 1)["hash"])
-            after = F.get(lines, i + 1)
-            last = after.isNull() | (after["words"] >= long_line)
-            return F.when(last | (line["words"] >= long_line) | (F.pmod(rolling, F.lit(mean_lines)) == 0), i + 1)
-
-        return F.array_compact(F.transform(lines, cut))
-
-    def chunks(lines: Column) -> Column:
-        def chunk(stops: Column) -> Column:
-            def one(stop: Column, i: Column) -> Column:
-                before = F.when(i == 0, 0).otherwise(F.get(stops, i - 1))
-                return let(
-                    F.slice(lines, before + 1, stop - before),
-                    lambda own: F.struct(
-                        (before + 1).alias("start"),
-                        (stop - before).alias("length"),
-                        F.xxhash64(F.transform(own, lambda x: x["hash"])).alias("hash"),
-                        F.aggregate(own, F.lit(0), lambda total, x: total + x["words"]).alias("words"),
-                    ),
-                )
+    def digest(*parts: Column) -> Column:
+        return F.substring(F.unhex(F.sha2(F.concat_ws("\n", *parts), 256)), 1, 16)
 
-            return F.transform(stops, one)
-
-        return let(ends(lines), chunk)
-
-    hashed = F.transform(F.split(text, "\n", -1), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")))
-    removable = F.filter(let(hashed, chunks), lambda c: ((c["length"] > 1) & (c["words"] > 0)) | (c["words"] >= long_line))
-    return F.transform(removable, lambda c: F.struct(c["start"], c["length"], c["hash"]))
+    def passages(lines: Column) -> Column:
+        def pair(line: Column, i: Column) -> Column:
+            after = F.get(lines, i + 1)
+            alone = F.when(F.size(lines) == 1, F.struct(line["at"].alias("start"), F.lit(1).alias("length"), digest(F.lit(""), line["line"], F.lit("")).alias("hash")))
+            return F.when(after.isNotNull(), F.struct(line["at"].alias("start"), (after["at"] - line["at"] + 1).alias("length"), digest(line["line"], after["line"]).alias("hash"))).otherwise(alone)
 
+        long_ones = F.filter(lines, lambda x: x["words"] >= long_line)
+        return F.concat(F.array_compact(F.transform(lines, pair)), F.transform(long_ones, lambda x: F.struct(x["at"].alias("start"), F.lit(1).alias("length"), digest(x["line"]).alias("hash"))))
 
-def _chunk_text(text: Column, start: Column, length: Column) -> Column:
-    return F.array_join(F.slice(F.split(text, "\n", -1), start, length), "\n")
+    counted = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(x.alias("line"), (i + 1).alias("at"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+    return let(F.filter(counted, lambda x: x["words"] > 0), passages)
 
 
 def repeated_chunks(docs: DataFrame, key: str = "key", text: str = "text", **sizes: int) -> DataFrame:
-    """Chunks that repeat an earlier one: ``key``, ``start`` and ``length``.
+    """Passages that repeat an earlier one: ``key``, ``start`` and ``length``.
 
-    ``key`` orders the documents; the first occurrence of a chunk stays.
+    ``key`` orders the documents; the first occurrence of a passage stays.
     """
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.explode(line_chunks(F.col(text), **sizes)).alias("chunk"))
-    again = found.select("chunk.hash").groupBy("hash").count().where("count > 1").select("hash")
-    places = found.select("key", "chunk.*", _chunk_text(F.col("text"), F.col("chunk.start"), F.col("chunk.length")).alias("lines"))
-    places = cut_lineage(places.join(again, "hash"))
+    places = cut_lineage(docs.select(F.col(key).alias("key"), F.explode(line_chunks(F.col(text), **sizes)).alias("chunk")).select("key", "chunk.*"))
     place = F.struct("key", "start")
-    first = places.groupBy("hash").agg(F.min(place).alias("first"), F.min_by("lines", place).alias("first_lines"))
-    same_bytes = F.col("lines") == F.col("first_lines")
-    return places.join(first, "hash").where(same_bytes & (place != F.col("first"))).select("key", "start", "length")
+    first = places.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return places.join(first, "hash").where(place != F.col("first")).select("key", "start", "length")
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **sizes: int) -> DataFrame:
@@ -91,8 +67,9 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def rest(lines: Column) -> Column:
         ranges = F.coalesce(F.col("gone"), F.array().cast("array<struct<start:int,length:int>>"))
         numbers = F.flatten(F.transform(ranges, lambda g: F.sequence(g["start"], g["start"] + g["length"] - 1)))
-        kept = let(numbers, lambda dropped: F.filter(lines, lambda _, i: ~F.array_contains(dropped, i + 1)))
-        return F.struct(F.array_join(kept, "\n").alias("text"), F.size(lines).cast("long").alias("n_lines"), F.size(numbers).cast("long").alias("n_removed"))
+        left = F.array_except(F.sequence(F.lit(1), F.size(lines)), numbers)
+        kept = F.transform(left, lambda i: F.get(lines, i - 1))
+        return F.struct(F.array_join(kept, "\n").alias("text"), F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size(left)).cast("long").alias("n_removed"))
 
     rebuilt = F.when(F.col("gone").isNull(), F.struct(F.col("text"), F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed")))
     rebuilt = rebuilt.otherwise(let(F.split("text", "\n", -1), rest))

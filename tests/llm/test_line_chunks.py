@@ -57,3 +57,11 @@ def test_equal_rows_empty_tables_and_clashing_names(documents):
     assert [r["text"] for r in cleaned.collect()] == ["a b\nc d\ne f"] * 2
     assert cleaned.select("document.*").columns == docs.columns
     assert line_chunks.remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_nothing_is_left_of_exact_copies(documents):
+    draw = random.Random(5)
+    texts = ["\n".join(_lines(draw, n)) for n in (1, 2, 3, 5, 8, 13) for _ in range(5)]
+    rows = _clean(documents(*enumerate(texts + texts)))
+    assert [rows[i]["text"] for i in range(len(texts))] == texts
+    assert all(rows[len(texts) + i]["text"] == "" for i in range(len(texts)))
