@@ -65,3 +65,12 @@ def test_nothing_is_left_of_exact_copies(documents):
     rows = _clean(documents(*enumerate(texts + texts)))
     assert [rows[i]["text"] for i in range(len(texts))] == texts
     assert all(rows[len(texts) + i]["text"] == "" for i in range(len(texts)))
+
+
+def test_short_passages_go_whole_between_other_lines(documents):
+    draw = random.Random(7)
+    passages = [[" ".join(f"w{draw.randrange(10**6)}" for _ in range(60 // n + 1)) for _ in range(n)] for n in (2, 3, 5, 10) for _ in range(5)]
+    texts = [[f"before {k} {i}", *passage, f"after {k} {i}"] for k in range(3) for i, passage in enumerate(passages)]
+    rows = _clean(documents(*[(i, "\n".join(t)) for i, t in enumerate(texts)]))
+    for i, lines in enumerate(texts):
+        assert rows[i]["text"].split("\n") == (lines if i < len(passages) else [lines[0], lines[-1]])
