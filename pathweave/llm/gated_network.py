@@ -26,6 +26,12 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
 class Network:
     """Word numbers are ranks by frequency; ``counts`` set the starting biases."""
 
@@ -103,63 +109,79 @@ class Network:
                 totals[own[:active]] += likelihood.sum(axis=0)
         return totals
 
-    def train(self, words: np.ndarray, rate: float = 0.1, window: int = 32) -> float:
-        """One pass over equally long texts (words x texts); mean log-likelihood before the updates.
+    def train(self, words: np.ndarray, begins: np.ndarray | None = None, carried_on: np.ndarray | None = None, rate: float = 0.1, window: int = 32) -> float:
+        """One pass over columns of words; mean log-likelihood before the updates.
 
+        Each word but the first row's is predicted.  Where ``begins`` is true
+        a new text begins, with an empty state.  Words of -1 fill up columns.
         Gradients run back to the start of each window (truncated
-        backpropagation through time); the state runs on.
+        backpropagation through time); the state runs on, also from call to
+        call in ``carried_on``.
         """
+        begins = np.zeros(words.shape, bool) if begins is None else begins
         if not hasattr(self, "_squares"):
             self._squares = [np.full_like(w, 1e-6) for w in self.weights()]
         n, count = self.hidden, words.shape[1]
-        state, total = np.zeros((count, n), np.float32), 0.0
+        state, total = np.zeros((count, n), np.float32) if carried_on is None else carried_on.copy(), 0.0
         for start in range(0, len(words) - 1, window):
             given, wanted = words[start : start + window][: len(words) - 1 - start], words[start + 1 : start + 1 + window]
-            steps = []
-            for word in given:
+            goes_on = ~(begins | (words < 0))[start + 1 : start + 1 + window, :, None]
+            given, steps = np.maximum(given, 0), []
+            for word, same in zip(given, goes_on):
                 before = state
                 state, *gates = self._step(word, before)
+                state = state * same
                 steps.append((before, *gates))
             states = np.concatenate([*(s[0] for s in steps[1:]), state])
-            targets, scale = wanted.ravel(), np.float32(1 / wanted.size)
-            gradients = [np.zeros_like(w) for w in self.weights()]
-            to_inputs, to_recurrent, to_classes, to_class_bias, to_words, to_word_bias = gradients
-
-            log_share = _log_softmax(states @ self.classes + self.class_bias)
-            rows = np.arange(len(targets))
-            total += float(log_share[rows, targets // CLASSES].sum())
-            error = -np.exp(log_share)
-            error[rows, targets // CLASSES] += 1
-            error *= scale
+            real = np.flatnonzero(wanted.ravel() >= 0)
+            states, targets, scale = states[real], wanted.ravel()[real], np.float32(1 / wanted.size)
+            gradients = [np.zeros_like(w) for w in self.weights()[1:]]
+            to_recurrent, to_classes, to_class_bias, to_words, to_word_bias = gradients
+
+            share = _softmax(states @ self.classes + self.class_bias)
+            at = np.arange(len(targets)), targets // CLASSES
+            total += float(np.log(np.maximum(share[at], 1e-30)).sum())
+            share[at] -= 1
+            error = share * -scale
             to_classes += states.T @ error
             to_class_bias += error.sum(axis=0)
             to_states = error @ self.classes.T
             for c, own in self._by_class(targets):
-                log_share = _log_softmax(states[own] @ self.words[c] + self.word_bias[c])
+                inputs = states[own]
+                share = _softmax(inputs @ self.words[c] + self.word_bias[c])
                 at = np.arange(len(own)), targets[own] % CLASSES
-                total += float(log_share[at].sum())
-                error = -np.exp(log_share)
-                error[at] += 1
-                error *= scale
-                to_words[c] += states[own].T @ error
+                total += float(np.log(np.maximum(share[at], 1e-30)).sum())
+                share[at] -= 1
+                error = share * -scale
+                to_words[c] += inputs.T @ error
                 to_word_bias[c] += error.sum(axis=0)
                 to_states[own] += error @ self.words[c].T
 
-            to_states = to_states.reshape(len(given), count, n)
-            back, into = np.zeros((count, n), np.float32), np.empty((len(given), count, 3 * n), np.float32)
+            spread = np.zeros((wanted.size, n), np.float32)
+            spread[real] = to_states
+            to_states = spread.reshape(len(given), count, n)
+            before, reset, keep, fresh, carried = (np.stack(x) for x in zip(*steps))
+            by_fresh, by_reset, by_keep = (1 - keep) * (1 - fresh * fresh), carried * reset * (1 - reset), (before - fresh) * keep * (1 - keep)
+            back, back_through = np.zeros((count, n), np.float32), np.ascontiguousarray(self.recurrent.T)
+            into, through = np.empty((2, len(given), count, 3 * n), np.float32)
             for t in range(len(given) - 1, -1, -1):
-                before, reset, keep, fresh, carried = steps[t]
-                back = back + to_states[t]
-                to_fresh = back * (1 - keep) * (1 - fresh * fresh)
-                into[t, :, :n] = to_fresh * carried * reset * (1 - reset)
-                into[t, :, n : 2 * n] = back * (before - fresh) * keep * (1 - keep)
+                back = (back + to_states[t]) * goes_on[t]
+                to_fresh = back * by_fresh[t]
+                into[t, :, :n] = to_fresh * by_reset[t]
+                into[t, :, n : 2 * n] = back * by_keep[t]
                 into[t, :, 2 * n :] = to_fresh
-                through = into[t].copy()
-                through[:, 2 * n :] *= reset
-                to_recurrent += before.T @ through
-                back = back * keep + through @ self.recurrent.T
-            np.add.at(to_inputs, given.ravel(), into.reshape(-1, 3 * n))
-            for w, g, square in zip(self.weights(), gradients, self._squares):
+                through[t] = into[t]
+                through[t, :, 2 * n :] *= reset[t]
+                back = back * keep[t] + through[t] @ back_through
+            to_recurrent += before.reshape(-1, n).T @ through.reshape(-1, 3 * n)
+            order = np.argsort(given, axis=None, kind="stable")
+            seen, first = np.unique(given.ravel()[order], return_index=True)
+            to_inputs = np.add.reduceat(into.reshape(-1, 3 * n)[order], first, axis=0)
+            self._squares[0][seen] += to_inputs * to_inputs
+            self.inputs[seen] += rate * to_inputs / np.sqrt(self._squares[0][seen])
+            for w, g, square in zip(self.weights()[1:], gradients, self._squares[1:]):
                 square += g * g
                 w += rate * g / np.sqrt(square)
+        if carried_on is not None:
+            carried_on[...] = state
         return total / max(1, words[1:].size)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from pathweave.llm.gated_network import VOCABULARY, Network
 from pathweave.llm.partial_sums import sum_arrays
-from pathweave.llm.words import Words, as_bytes, mix, text_groups
+from pathweave.llm.words import Words, as_bytes, text_groups
 from pathweave.session import cut_lineage
 
 #: The token that ends every text.
@@ -78,43 +78,78 @@ class Frequent:
         return np.where(hit, self.numbers[at], 0), np.where(hit, self.counts[at], -1)
 
 
-def _trainer(sent: Broadcast, length: int, together: int = 128):
+class Columns:
+    """Deals whole texts out to columns that a network reads side by side, and trains it on them.
+
+    A text joins the shortest column, behind the texts before it.
+    """
+
+    def __init__(self, network: Network, together: int = 128, rows: int = 256):
+        self.network, self.rows, self.seen = network, rows, 0
+        self.waiting: list[list[np.ndarray]] = [[] for _ in range(together)]
+        self.lengths = np.zeros(together, np.int64)
+        self.last = np.zeros(together, np.int64)
+        self.state = np.zeros((together, network.hidden), np.float32)
+
+    def add(self, numbers: np.ndarray) -> None:
+        """Takes the word numbers of one text."""
+        own = numbers.astype(np.int32)
+        own[0] += VOCABULARY  # marks where a text begins
+        column = int(self.lengths.argmin())
+        self.waiting[column].append(own)
+        self.lengths[column] += len(own)
+        self.seen += len(own)
+        if self.lengths[column] >= self.rows and self.lengths.min() >= self.rows:
+            self._train()
+
+    def _train(self) -> None:
+        rows = int(min(self.rows, self.lengths.max()))
+        words = np.full((rows + 1, len(self.waiting)), -1, np.int64)
+        words[0] = self.last
+        for i, parts in enumerate(self.waiting):
+            if parts:
+                whole = parts[0] if len(parts) == 1 else np.concatenate(parts)
+                words[1 : 1 + min(rows, len(whole)), i] = whole[:rows]
+                self.waiting[i] = [whole[rows:]] if len(whole) > rows else []
+        self.lengths = np.maximum(self.lengths - rows, 0)
+        begins = words >= VOCABULARY
+        words[begins] -= VOCABULARY
+        self.network.train(words, begins, self.state)
+        self.last = words[-1]
+
+    def finish(self) -> None:
+        """Trains on what still waits; shorter columns are filled up."""
+        while self.lengths.any():
+            self._train()
+
+
+def _trainer(sent: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, flat = sent.value
-        network, waiting, seen = Network(frequent.vocabulary_counts).unpack(flat), [], 0
+        columns = Columns(Network(frequent.vocabulary_counts).unpack(flat))
         for batch in batches:
             for texts in _grouped(as_bytes(batch.column(0))):
                 tokens, starts = _tokens(texts)
                 numbers = frequent.look_up(tokens)[0]
                 for first, last in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                    if last - first < length:
-                        continue
-                    draw = int(mix(tokens[first : first + 1] ^ np.uint64(last - first))[0])
-                    at = first + draw % (last - first - length + 1)
-                    waiting.append(numbers[at : at + length])
-                    if len(waiting) == together:
-                        network.train(np.stack(waiting, axis=1))
-                        seen += together
-                        waiting = []
-        if waiting:
-            network.train(np.stack(waiting, axis=1))
-            seen += len(waiting)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([np.append(network.pack() * seen, seen).tobytes()], pa.binary())], ["part"])
+                    columns.add(numbers[first:last])
+        columns.finish()
+        if columns.seen:
+            yield pa.RecordBatch.from_arrays([pa.array([np.append(columns.network.pack() * columns.seen, columns.seen).tobytes()], pa.binary())], ["part"])
 
     return run
 
 
-def train_network(docs: DataFrame, text: str, frequent: Frequent, length: int = 65, rounds: int = 1) -> Network:
-    """Trains on a run of ``length`` words from every text that has as many.
+def train_network(docs: DataFrame, text: str, frequent: Frequent, rounds: int = 1) -> Network:
+    """Trains on every word of every text.
 
     Each partition trains a copy of its own, and the copies are averaged by
-    how many texts they saw, ``rounds`` times.
+    how many words they saw, ``rounds`` times.
     """
     network = Network(frequent.vocabulary_counts)
     for _ in range(rounds):
         sent = docs.sparkSession.sparkContext.broadcast((frequent, network.pack()))
-        summed = sum_arrays(docs.select(text).mapInArrow(_trainer(sent, length), "part binary"))
+        summed = sum_arrays(docs.select(text).mapInArrow(_trainer(sent), "part binary"))
         if summed is not None:
             network.unpack(summed[:-1] / summed[-1])
     return network

@@ -71,3 +71,28 @@ def test_empty_tables_and_nothing_to_learn_from(spark):
     row = language_model.score_texts(docs).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0) and math.isfinite(row["score"])
     assert language_model.score_texts(docs.limit(0)).count() == 0
+
+
+def test_short_texts_teach_the_network(spark):
+    draw = random.Random(4)
+    # Each word is followed by the next one, which word frequencies alone cannot tell.
+    starts = [draw.randrange(12) for _ in range(12000)]
+    rows = [(i, " ".join(f"w{(start + k) % 12}" for k in range(20)), i >= 20) for i, start in enumerate(starts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, teaches boolean").coalesce(1)
+    held_out = language_model.score_texts(docs).where("NOT document.teaches").collect()
+    assert len(held_out) == 20 and all(r["score"] > 0.7 * r["base_score"] for r in held_out)
+
+
+def test_columns_train_on_all_words_of_long_and_short_texts():
+    class Reader:
+        hidden, read = 2, []
+
+        def train(self, words, begins, state):
+            self.read += [(int(w), bool(b)) for w, b in zip(words[1:].ravel(), begins[1:].ravel()) if w >= 0]
+
+    columns = language_model.Columns(Reader(), together=3, rows=4)
+    texts = [np.arange(n) + 100 * i for i, n in enumerate((1, 30, 2, 9, 4, 4, 1, 17))]
+    for t in texts:
+        columns.add(t)
+    columns.finish()
+    assert sorted(Reader.read) == sorted((int(w), k == 0) for t in texts for k, w in enumerate(t))
