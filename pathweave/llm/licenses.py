@@ -3,9 +3,8 @@
 A text block matches a template when it contains nearly all of the template's
 distinct words.  Template words are ordered by how often they occur in the
 whole corpus, rarest first.  A block can only match if it holds one of the
-template's few rarest words (prefix filter), has enough words (length filter)
-and if enough words can still follow in that order (positional filter); only
-then are the sets compared.  Fixed phrases are reported wherever they stand.
+template's few rarest words (prefix filter) and if enough of its words stand
+around that one (count filter); only then are all blocks there compared.  Fixed phrases are reported wherever they stand.
 """
 
 from __future__ import annotations
@@ -71,43 +70,35 @@ class Templates:
 
     def __init__(self, templates: list[tuple[str, str]], counts: dict[int, int], percent: int):
         self.sets = []
-        self.index: dict[int, list[tuple[int, int]]] = {}
-        self.order = {w: i for i, w in enumerate(sorted(counts, key=lambda w: (counts[w], w)))}
+        self.index: dict[int, list[int]] = {}
         for label, text in templates:
             hashes = _hashes(text)
-            ordered = sorted(set(hashes.tolist()), key=self.order.__getitem__)
+            ordered = sorted(set(hashes.tolist()), key=lambda w: (counts[w], w))
             needed = -(-percent * len(ordered) // 100)
-            for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
-                self.index.setdefault(word, []).append((len(self.sets), place))
+            for word in ordered[: len(ordered) - needed + 1]:
+                self.index.setdefault(word, []).append(len(self.sets))
             self.sets.append((label, frozenset(ordered), needed, len(hashes)))
-        self.vocabulary = np.array(sorted(self.order), dtype=np.uint64)
         self.prefixes = np.array(sorted(self.index), dtype=np.uint64)
 
     def match(self, words: np.ndarray) -> dict[str, float]:
         """Labels of the templates that some block of the text contains, with the share contained.
 
-        For a template of n words, blocks are 2n words long and start every n
-        words, so any passage of up to n words lies within one of them.
+        For a template of n words, blocks are 2n words long and start at
+        every word.
         """
         found: dict[str, float] = {}
-        seen = set()
+        compared: dict[int, int] = {}
         for at in np.flatnonzero(np.isin(words, self.prefixes)).tolist():
-            for number, place in self.index[int(words[at])]:
+            for number in self.index[int(words[at])]:
                 label, template, needed, span = self.sets[number]
-                for block in (at // span - 1, at // span):
-                    if block < 0 or (number, block) in seen:
-                        continue
-                    own = words[block * span : (block + 2) * span]
-                    if len(own) < needed:
-                        continue
-                    known = {w for w in own.tolist() if w in self.order}
-                    later = sum(self.order[w] > self.order[int(words[at])] for w in known)
-                    if place + 1 + min(len(template) - place - 1, later) < needed:
-                        continue
-                    seen.add((number, block))
-                    shared = len(template & known)
-                    if shared >= needed:
-                        found[label] = max(found.get(label, 0.0), shared / len(template))
+                first = max(0, at - 2 * span + 1, compared.get(number, 0))
+                compared[number] = at + 1
+                around = words[first : at + 2 * span].tolist()
+                if len(template.intersection(around)) < needed:
+                    continue
+                shared = max((len(template.intersection(around[i : i + 2 * span])) for i in range(at + 1 - first)), default=0)
+                if shared >= needed:
+                    found[label] = max(found.get(label, 0.0), shared / len(template))
         return found
 
 

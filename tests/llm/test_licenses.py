@@ -16,7 +16,7 @@ def brute_labels(text, percent=90):
     words, found = words_of(text), set()
     for label, template in licenses.TEMPLATES:
         own, span = set(words_of(template)), len(words_of(template))
-        for start in range(0, max(1, len(words)), span):
+        for start in range(max(1, len(words))):
             if 100 * len(own & set(words[start : start + 2 * span])) >= percent * len(own):
                 found.add(label)
     for label, phrase in licenses.PHRASES.items():
@@ -55,3 +55,8 @@ def test_phrases_do_not_run_across_documents(documents):
 def test_single_words(documents, word):
     docs = documents((1, word))
     assert docs.select(licenses.scan_licenses(docs)(F.col("text"))["n_words"]).first()[0] == 1
+
+
+def test_a_longer_wording_is_found_at_any_place(documents):
+    docs = documents(*[(i, "word " * i + "Licensed under the terms of the Apache License, Version 2.0" + " word" * 20) for i in range(20)])
+    assert {r[0] for r in docs.select(licenses.scan_licenses(docs)(F.col("text"))["labels"]).collect()} == {"apache-2.0"}
