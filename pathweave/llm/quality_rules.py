@@ -103,13 +103,15 @@ def base_failed(measures: Column) -> Column:
     return (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * measures["n_words"])
 
 
-def adaptive_limits(measured: DataFrame, language: str = "lang", source: str = "source", min_docs: int = 200, sketch_size: int = 4096) -> DataFrame:
+def adaptive_limits(measured: DataFrame, language: str = "lang", source: str = "source", wider_docs: int = 20, sketch_size: int = 4096) -> DataFrame:
     """The allowed range of each rule for every (language, source).
 
     One row per group with ``low_<rule>`` and ``high_<rule>``.  Quantile
-    sketches are built per group and merged upward: a group of fewer than
-    ``min_docs`` measured documents takes the limits of its language, and a
-    language as small as that those of the whole corpus.  Documents under the
+    sketches are built per group and merged upward.  The quartiles of a group
+    are blended with those of its language, which count as ``wider_docs``
+    documents, and those of a language with the corpus in the same way, so
+    limits change gradually with the size of a group.  How far the blended
+    quartiles lie apart widens the usual range.  Documents under the
     minimum length are not measured: their shares say little.
     """
     usable = F.col("measures")["n_words"] >= MIN_WORDS
@@ -120,22 +122,37 @@ def adaptive_limits(measured: DataFrame, language: str = "lang", source: str = "
     def merged(by: list[str]) -> DataFrame:
         return groups.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(rule, sketch_size).alias(rule) for rule in RULES])
 
-    def limits(sketched: DataFrame) -> list[Column]:
+    def quartiles() -> Column:
+        def quartile(rule: str, q: float) -> Column:
+            return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(F.col(rule), F.lit(q)))
+
+        return F.struct(*[F.struct(quartile(rule, 0.25).alias("low"), quartile(rule, 0.75).alias("high"), F.lit(0.0).alias("apart")).alias(rule) for rule in RULES])
+
+    def blended(own: str, n: str, wider: str) -> Column:
+        weight = F.col(n) / (F.col(n) + wider_docs)
+
+        def blend(rule: str) -> Column:
+            a, b = F.col(own)[rule], F.col(wider)[rule]
+            low, high = (weight * a[side] + (1 - weight) * b[side] for side in ("low", "high"))
+            apart = weight * (1 - weight) * F.greatest(F.abs(a["low"] - b["low"]), F.abs(a["high"] - b["high"])) + (1 - weight) * b["apart"]
+            return F.when(F.col(n) > 0, F.struct(low.alias("low"), high.alias("high"), apart.alias("apart"))).otherwise(b)
+
+        return F.struct(*[blend(rule).alias(rule) for rule in RULES])
+
+    def limits(usual: str) -> list[Column]:
         out = []
         for rule, (slack, both) in RULES.items():
-            low, high = (F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(F.col(rule), F.lit(q))) for q in (0.25, 0.75))
-            reach = 3 * (high - low) + slack
+            low, high, apart = (F.col(usual)[rule][x] for x in ("low", "high", "apart"))
+            reach = 3 * (high - low + apart) + slack
             out += [(low - reach if both else F.lit(-1.0)).alias(f"low_{rule}"), (high + reach).alias(f"high_{rule}")]
         return out
 
-    own = groups.select("language", "source", "n", F.struct(*limits(groups)).alias("own"))
-    languages = merged(["language"])
-    languages = languages.select(F.col("language").alias("of"), F.col("n").alias("of_n"), F.struct(*limits(languages)).alias("wider"))
-    corpus = merged([])
-    corpus = corpus.select(F.struct(*limits(corpus)).alias("widest"))
-    joined = own.join(languages, own["language"].eqNullSafe(languages["of"])).crossJoin(F.broadcast(corpus))
-    chosen = F.when(F.col("n") >= min_docs, F.col("own")).when(F.col("of_n") >= min_docs, F.col("wider")).otherwise(F.col("widest"))
-    return cut_lineage(joined.select("language", "source", chosen.alias("limits")).select("language", "source", "limits.*"))
+    own = groups.select("language", "source", "n", quartiles().alias("own"))
+    languages = merged(["language"]).select(F.col("language").alias("of"), F.col("n").alias("of_n"), quartiles().alias("of_language"))
+    corpus = merged([]).select(quartiles().alias("of_corpus"))
+    languages = languages.crossJoin(F.broadcast(corpus)).select("of", blended("of_language", "of_n", "of_corpus").alias("wider"))
+    joined = own.join(languages, own["language"].eqNullSafe(languages["of"]))
+    return cut_lineage(joined.select("language", "source", blended("own", "n", "wider").alias("usual")).select("language", "source", *limits("usual")))
 
 
 def judge_quality(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:

@@ -48,3 +48,11 @@ def test_small_groups_null_keys_and_clashing_columns(spark, documents):
     assert kept.columns == docs.columns
     assert kept.count() == 31
     assert rules.keep_quality(docs.limit(0)).count() == 0
+
+
+def test_small_sources_are_judged_by_their_own_kind(documents):
+    prose = [(i, PROSE.format(f"w{i}"), "en", "books") for i in range(1000)]
+    formulas = [(2000 + i, PROSE.format(f"$*|<>$ {i} |<>*$"), "en", "formulas") for i in range(150)]
+    alone = [(5000, PROSE.format("$*|<>$ 1 |<>*$"), "en", "unknown")]
+    kept = {r["doc_id"] for r in rules.keep_quality(documents(*prose, *formulas, *alone)).collect()}
+    assert kept == {r[0] for r in prose + formulas}
