@@ -52,7 +52,8 @@ def test_ends_within_the_snap_box_coincide_after_snapping(spark, small):
     from pathweave.functions import geometry as G
     from pathweave.plans import survey
 
-    lines, ends = survey._end_table(spark, small)
+    pieces = survey.noded_pieces(spark, small).select("survey_id", "part", "piece", "geometry", "region")
+    _, ends = survey._ends_of(pieces, survey.crossings_m(spark, small))
     snapped = survey.snap_line_ends(spark, small)
     key = ["kind", "survey_id", "part", "piece"]
     g = F.col("geometry")
