@@ -14,12 +14,17 @@ Inputs are in meters.  Line tables carry ``key`` columns, ``region`` and a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathweave.functions import geometry as G
 
 DEFAULT_CELL = 25.0
+#: Meters by which covers are widened so that rounding never leaves out a cell.
+ROUNDING = 1e-6
+#: Cells of the search pyramid grow by 2 to this power a level; the top ones (800 km) hold a region or nearly.
+FAN = 3
+LEVELS = 6
 
 
 def _cell(v: Column, cell: float) -> Column:
@@ -47,13 +52,26 @@ def explode_segments(lines: DataFrame, keys: list[str], geometry: str = "geometr
 
 
 def segment_cells(segs: DataFrame, radius: float, cell: float) -> DataFrame:
-    s = F.col("s")
-    r = F.lit(float(radius))
-    cover = _cover(
-        F.least(s["ax"], s["bx"]) - r, F.least(s["ay"], s["by"]) - r,
-        F.greatest(s["ax"], s["bx"]) + r, F.greatest(s["ay"], s["by"]) + r, cell,
-    )
-    return segs.select("*", F.inline(cover))
+    """A row for every cell that holds a point within ``radius`` of the segment.
+
+    The segment is walked column by column, so the number of cells grows with
+    its length and not with the area of its box.
+    """
+    s, r = F.col("s"), float(radius) + ROUNDING
+    low, high = F.least(s["ax"], s["bx"]), F.greatest(s["ax"], s["bx"])
+    # Height per meter along x; an upright segment spans its whole height in every column.
+    rise = (s["by"] - s["ay"]) / F.when(s["bx"] != s["ax"], s["bx"] - s["ax"])
+
+    def column(i: Column) -> Column:
+        # The part of the segment from which the column's points are within reach.
+        x0 = F.greatest(low, i * cell - r)
+        x1 = F.least(high, (i + 1) * cell + r)
+        y0 = F.coalesce(s["ay"] + (x0 - s["ax"]) * rise, s["ay"])
+        y1 = F.coalesce(s["ay"] + (x1 - s["ax"]) * rise, s["by"])
+        rows = F.sequence(_cell(F.least(y0, y1) - r, cell), _cell(F.greatest(y0, y1) + r, cell))
+        return F.transform(rows, lambda j: F.struct(i.alias("cx"), j.alias("cy")))
+
+    return segs.select("*", F.inline(F.flatten(F.transform(F.sequence(_cell(low - r, cell), _cell(high + r, cell)), column))))
 
 
 def point_cells(points: DataFrame, point: str, cell: float) -> DataFrame:
@@ -62,8 +80,16 @@ def point_cells(points: DataFrame, point: str, cell: float) -> DataFrame:
 
 
 def point_segment(s: Column, px: Column, py: Column) -> Column:
-    """struct<d2, m, x, y, cross> of the closest point of one segment to (px, py)."""
-    return G.closest_point(F.array(s), px, py)
+    """struct<d2, m> of the closest point of one segment to (px, py): squared distance and measure.
+
+    Plain arithmetic, as it runs for every candidate pair of a join.
+    """
+    dx, dy = s["bx"] - s["ax"], s["by"] - s["ay"]
+    l2 = dx * dx + dy * dy
+    raw = ((px - s["ax"]) * dx + (py - s["ay"]) * dy) / F.when(l2 > 0, l2)
+    t = F.coalesce(F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
+    ex, ey = px - (s["ax"] + t * dx), py - (s["ay"] + t * dy)
+    return F.struct((ex * ex + ey * ey).alias("d2"), (s["m0"] + t * s["len"]).alias("m"))
 
 
 def points_near_lines(
@@ -217,40 +243,70 @@ def cuts_at_ends(ends: DataFrame, lines: DataFrame, line_key: str, tol: float =
     return inside.groupBy(line_key).agg(F.array_sort(F.collect_set("m")).alias("cuts"))
 
 
+def occupied_pyramid(cells: DataFrame) -> list[DataFrame]:
+    """Distinct occupied cells (region, cx, cy) from the finest level up; 8 x 8 cells make one of the next."""
+    from pathweave.session import cut_lineage
+
+    finest = cut_lineage(cells.select("region", "cx", "cy").distinct())
+    coarser = [finest.select("region", F.shiftright("cx", FAN * k).alias("cx"), F.shiftright("cy", FAN * k).alias("cy")).distinct() for k in range(1, LEVELS)]
+    return [finest, *coarser]
+
+
+def cells_with_nearest(points: DataFrame, point_keys: list[str], levels: list[DataFrame], cell: float = DEFAULT_CELL) -> DataFrame:
+    """The finest cells that may hold what is nearest to each point (``_p``).
+
+    Every occupied cell bounds the distance to the nearest thing from both
+    sides: at least as far as the cell's closest corner or edge, at most as
+    far as its farthest corner.  From the top level down, cells that begin
+    beyond the smallest upper bound are left out before the others are
+    divided, so a remote point meets only the near edge of a dense area.
+    """
+    found = points.join(levels[-1], "region")
+    everything = Window.partitionBy(*point_keys)
+    for level in reversed(range(len(levels))):
+        size = cell * 2 ** (FAN * level)
+
+        def gaps(at: Column, number: Column) -> tuple[Column, Column]:
+            before, after = number * size - at, at - (number + 1) * size
+            return F.greatest(before, after, F.lit(0.0)), F.greatest(F.abs(before), F.abs(after))
+
+        (near_x, far_x), (near_y, far_y) = gaps(F.col("_p.x"), F.col("cx")), gaps(F.col("_p.y"), F.col("cy"))
+        found = found.select(*point_keys, "region", "_p", "cx", "cy", F.hypot(near_x, near_y).alias("_low"), F.min(F.hypot(far_x, far_y)).over(everything).alias("_high"))
+        found = found.where(F.col("_low") <= F.col("_high") + 1e-3).drop("_low", "_high")
+        if level:
+            finer = levels[level - 1].select("region", F.shiftright("cx", FAN).alias("_x"), F.shiftright("cy", FAN).alias("_y"), F.col("cx").alias("_cx"), F.col("cy").alias("_cy"))
+            found = found.withColumnsRenamed({"cx": "_x", "cy": "_y"}).join(finer, ["region", "_x", "_y"])
+            found = found.drop("_x", "_y").withColumnsRenamed({"_cx": "cx", "_cy": "cy"})
+    return found
+
+
 def nearest_lines(
-    points: DataFrame,
-    point_keys: list[str],
-    lines: DataFrame,
-    line_key: str,
-    point: str = "geometry",
-    start_radius: float = 16.0,
-    max_rounds: int = 40,
-    growth: float = 4.0,
+    points: DataFrame, point_keys: list[str], lines: DataFrame, line_key: str, point: str = "geometry", first_radius: float = 16.0
 ) -> DataFrame:
     """The closest line of its region for every point, with no distance limit.
 
-    Searches within a radius and widens it ``growth`` times for the points
-    still unmatched;
-    any match found within radius r is the true nearest, because every line
-    closer than r is a candidate.  Ties go to the smallest line key.  Each
-    round reads the remaining points from a checkpoint so plans stay short.
-    Points of regions without lines give no row.
+    Points with a line within ``first_radius`` are matched in the cells around
+    them.  The others go down a pyramid of occupied cells to the few that may
+    hold the nearest line, however far away it is.  Ties go to the smallest
+    line key.  Points of regions without lines give no row.
     """
     from pathweave.session import cut_lineage
 
-    has_lines = lines.select("region").distinct()
-    remaining = cut_lineage(points.select(*point_keys, "region", point).join(has_lines, "region", "left_semi"))
-    found = None
-    radius = start_radius
-    for _ in range(max_rounds):
-        near = points_near_lines(remaining, point_keys, lines, [line_key], radius, point=point)
-        best = near.groupBy(*point_keys).agg(F.min(F.struct("d2", line_key)).alias("_b")).select(
-            *point_keys, F.col("_b.d2").alias("d2"), F.col(f"_b.{line_key}").alias(line_key)
-        )
-        best = cut_lineage(best)
-        found = best if found is None else found.unionByName(best)
-        remaining = cut_lineage(remaining.join(best.select(*point_keys), point_keys, "left_anti"))
-        if remaining.limit(1).count() == 0:
-            return found
-        radius *= growth
-    raise RuntimeError(f"nearest search did not finish within {max_rounds} rounds")
+    def closest(pairs: DataFrame) -> DataFrame:
+        best = pairs.groupBy(*point_keys).agg(F.min(F.struct("d2", line_key)).alias("_b"))
+        return best.select(*point_keys, F.col("_b.d2").alias("d2"), F.col(f"_b.{line_key}").alias(line_key))
+
+    points = points.select(*point_keys, "region", F.col(point).alias("_p"))
+    segs = cut_lineage(segment_cells(explode_segments(lines, [line_key]), 0.0, DEFAULT_CELL))
+    d2 = point_segment(F.col("s"), F.col("_p.x"), F.col("_p.y"))["d2"]
+
+    def measured(cells: DataFrame) -> DataFrame:
+        return cells.join(segs, ["region", "cx", "cy"]).select(*point_keys, line_key, d2.alias("d2"))
+
+    x, y, r = F.col("_p.x"), F.col("_p.y"), F.lit(float(first_radius))
+    around = points.select("*", F.inline(_cover(x - r, y - r, x + r, y + r, DEFAULT_CELL)))
+    found = cut_lineage(closest(measured(around).where(F.col("d2") <= r * r)))
+    remote = cut_lineage(points.join(found, point_keys, "left_anti"))
+    if remote.isEmpty():
+        return found
+    return found.unionByName(closest(measured(cells_with_nearest(remote, point_keys, occupied_pyramid(segs)))))

@@ -78,3 +78,56 @@ def test_hull_properties():
     assert closed_ring(two) == [{"x": 1.0, "y": 1.0}, {"x": 3.0, "y": 1.0}, {"x": 1.0, "y": 1.0}]
     collinear = monotone_chain(np.array([0.0, 1.0, 2.0, 2.0, 0.0]), np.array([0.0, 0.0, 0.0, 2.0, 2.0]))
     assert collinear == [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0)]
+
+
+LINES = "lid long, region string, geometry array<struct<x:double,y:double>>"
+POINTS = "pid long, region string, geometry struct<x:double,y:double>"
+
+
+def test_cells_of_a_segment_grow_with_its_length(spark):
+    ends = [((3, 4), (7003, 7104)), ((10, 10), (10, 5010)), ((-3000, 20), (2000, 20)), ((5, 5), (5, 5)), ((40, 9000), (0, -40))]
+    lines = spark.createDataFrame([(i, "a", line(*e)) for i, e in enumerate(ends)], LINES)
+    cells = SP.segment_cells(SP.explode_segments(lines, ["lid"]), 3.0, 25.0)
+    counts = {r["lid"]: r["count"] for r in cells.groupBy("lid").count().collect()}
+    for i, (a, b) in enumerate(ends):
+        assert counts[i] <= 4 * (math.dist(a, b) / 25 + 4)
+
+
+def test_points_around_long_diagonals_equal_brute_force(spark):
+    rnd = random.Random(4)
+    ends = [[(rnd.uniform(0, 3000), rnd.uniform(0, 3000)) for _ in range(2)] for _ in range(12)] + [[(500.0, 0.0), (500.0, 3000.0)], [(0.0, 75.0), (3000.0, 75.0)]]
+    spots = []
+    for j in range(600):
+        a, b = ends[j % len(ends)]
+        share, off = rnd.uniform(-0.01, 1.01), rnd.uniform(-4, 4)
+        spots.append((a[0] + share * (b[0] - a[0]) + off, a[1] + share * (b[1] - a[1]) + rnd.uniform(-4, 4)))
+    lines = spark.createDataFrame([(i, "a", line(*e)) for i, e in enumerate(ends)], LINES)
+    points = spark.createDataFrame([(j, "a", {"x": x, "y": y}) for j, (x, y) in enumerate(spots)], POINTS)
+    got = {(r["pid"], r["lid"]) for r in SP.points_near_lines(points, ["pid"], lines, ["lid"], 3.0).collect()}
+    assert got == {(j, i) for j, p in enumerate(spots) for i, (a, b) in enumerate(ends) if seg_dist(p, a, b) <= 3.0}
+
+
+def test_nearest_lines_equal_brute_force_near_and_far(spark):
+    rnd = random.Random(12)
+    ends = []
+    for _ in range(300):
+        x, y = rnd.uniform(0, 900), rnd.uniform(0, 900)
+        ends.append([(x, y), (x + rnd.uniform(-30, 30), y + rnd.uniform(-30, 30))])
+    ends.append([(-40_000.0, 9_000.0), (-39_000.0, 12_000.0)])
+    spots = [(rnd.uniform(-100, 1000), rnd.uniform(-100, 1000)) for _ in range(150)]
+    spots += [(rnd.uniform(-90_000, 90_000), rnd.uniform(-90_000, 90_000)) for _ in range(60)]
+    lines = spark.createDataFrame([(i, "a", line(*e)) for i, e in enumerate(ends)], LINES)
+    points = spark.createDataFrame([(j, "a", {"x": x, "y": y}) for j, (x, y) in enumerate(spots)], POINTS)
+    got = {r["pid"]: r for r in SP.nearest_lines(points, ["pid"], lines, "lid").collect()}
+    for j, p in enumerate(spots):
+        distance, number = min((seg_dist(p, a, b), i) for i, (a, b) in enumerate(ends))
+        assert math.isclose(math.sqrt(got[j]["d2"]), distance, abs_tol=1e-6) and got[j]["lid"] == number
+
+
+def test_a_remote_point_looks_at_few_cells_of_a_dense_city(spark):
+    city = spark.range(0, 160 * 160).selectExpr("'a' AS region", "id % 160 AS cx", "floor(id / 160) AS cy")
+    spots = [(-60_000.0, 2_000.0), (30_000.0, -25_000.0), (2_000.0, 2_000.0), (900_000.0, 5_000_000.0)]
+    points = spark.createDataFrame([(j, "a", {"x": x, "y": y}) for j, (x, y) in enumerate(spots)], "pid long, region string, _p struct<x: double, y: double>")
+    cells = SP.cells_with_nearest(points, ["pid"], SP.occupied_pyramid(city))
+    counts = {r["pid"]: r["count"] for r in cells.groupBy("pid").count().collect()}
+    assert len(counts) == len(spots) and max(counts.values()) < 256
