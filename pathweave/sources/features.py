@@ -1,14 +1,16 @@
 """GeoJSON features and JSON edit patches read into DataFrames.
 
-A FeatureCollection file is parsed by Spark's JSON source (one task per
-file, many files in parallel); files with one feature per line, in a
-collection or not, split across tasks like any text.  Coordinates are first read as raw JSON
+A FeatureCollection is cut where its features begin, so that several tasks
+share one large file, with or without line breaks; files with one feature per
+line, in a collection or not, split like any text.  Coordinates are first read as raw JSON
 text and then decoded by geometry type, so points, lines and multi-part
 lines share one read.  Missing properties are null.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,40 @@ def feature_lines(spark: SparkSession, path: str, properties: T.DataType) -> Dat
     return lines.where("f.type = 'Feature'").select(F.col("f.geometry").alias("g"), F.col("f.properties").alias("p"), "file")
 
 
+def feature_opening(spark: SparkSession, path: str) -> str | None:
+    """The text with which features begin in a collection, such as ``{"type":"Feature"``.
+
+    Reads the start of one file only.  None if features begin with another key.
+    """
+    objects = spark.read.option("lineSep", "{").text(path).limit(16).collect()
+    found = (re.match(r'\s*"type"\s*:\s*"Feature"', row["value"]) for row in objects)
+    return next(("{" + match.group() for match in found if match), None)
+
+
+def collection_features(spark: SparkSession, path: str, properties: T.DataType) -> DataFrame:
+    """``g`` and ``p`` of every feature of FeatureCollection files.
+
+    Quotes inside JSON strings are escaped, so the text that opens a feature
+    occurs nowhere else.  Files that write it in another way than the first
+    one are read whole; a file that mixes several ways raises an error.
+    """
+    feature = _feature_type(properties)
+    collection = T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(feature))])
+    opening = feature_opening(spark, path)
+    if opening is None:
+        raw = spark.read.option("multiLine", True).schema(collection).json(path)
+        return raw.select(F.explode("features").alias("f")).select(F.col("f.geometry").alias("g"), F.col("f.properties").alias("p"))
+    value = F.col("value")
+    # What follows an opening continues with a comma; the start of a file does not.
+    follows = value.rlike(r"^\s*[,}]")
+    another = value.rlike(r'"type"\s*:\s*"Feature"')
+    single = F.array(F.from_json(F.concat(F.lit(opening), value), feature))
+    mixed = F.raise_error(F.lit("features of one file begin in different ways; write them alike or one per line"))
+    parsed = F.when(follows & another, mixed.cast(T.ArrayType(feature))).when(follows, single).when(another, F.from_json(value, collection)["features"])
+    rows = spark.read.option("lineSep", opening).text(path).select(F.explode(parsed).alias("f"))
+    return rows.select(F.col("f.geometry").alias("g"), F.col("f.properties").alias("p"))
+
+
 def read_features(spark: SparkSession, path: str, properties: T.StructType, one_per_line: bool = False) -> DataFrame:
     """One row per feature: the declared properties, ``geometry_type`` and decoded geometry columns.
 
@@ -67,9 +103,7 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType, one_
     if one_per_line:
         feats = feature_lines(spark, path, properties).select("g", "p")
     else:
-        schema = T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(_feature_type(properties)))])
-        raw = spark.read.option("multiLine", True).schema(schema).json(path)
-        feats = raw.select(F.explode("features").alias("f")).select(F.col("f.geometry").alias("g"), F.col("f.properties").alias("p"))
+        feats = collection_features(spark, path, properties)
     kind = F.col("g.type")
     coords = F.col("g.coordinates")
     return feats.select(

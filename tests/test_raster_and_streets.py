@@ -45,6 +45,24 @@ def test_bilinear_reproduces_a_plane(spark):
         assert r["z"] == pytest.approx(plane(r["q"]["x"], r["q"]["y"]), abs=1e-4)
 
 
+@pytest.mark.parametrize("method", ["bilinear", "spline"])
+@pytest.mark.parametrize("epsg, x0, y0, dx, dy", [(EPSG, X0 + 3.7, Y0, 10.0, 12.5), (4326, -123.00046, 47.50021, 1 / 10800, 1 / 10800)])
+def test_planes_on_other_grids(spark, method, epsg, x0, y0, dx, dy):
+    """Two overlapping tiles of 10 m by 12.5 m cells, and of cells a third of an arc second wide."""
+
+    def plane(x, y):
+        return 3.0 * (x - x0) / dx - 2.0 * (y - y0) / dy + 50.0
+
+    rows = [(f"t{t}", epsg, c, r, x0 + dx * (c + 17 * t), y0 - dy * r, plane(x0 + dx * (c + 17 * t), y0 - dy * r)) for t in range(2) for c in range(20) for r in range(20)]
+    cells = spark.createDataFrame(rows, "grid_id string, epsg int, col int, row int, x double, y double, z double")
+    at = [(x0 + dx * i, y0 - dy * j) for i, j in [(1.5, 1.5), (17.2, 4.9), (30.01, 11.7), (9.99, 17.3), (60.0, 3.0)]]
+    points = spark.createDataFrame([(i, {"x": x, "y": y}) for i, (x, y) in enumerate(at)], "k long, q struct<x: double, y: double>")
+    points = points.select("k", (F.col("q") if epsg == 4326 else P.lonlat_point(F.col("q"), F.lit(epsg))).alias("p"))
+    got = {r["k"]: r["z"] for r in E.sample(points, ["k"], cells, method=method).collect()}
+    assert got.pop(4) is None
+    assert got == pytest.approx({i: plane(*at[i]) for i in range(4)}, abs=1e-3)
+
+
 def test_spline_reproduces_a_quadratic_surface(spark):
     def quad(x, y):
         u, v = (x - X0) / 30.0, (y - Y0) / 30.0

@@ -1,5 +1,6 @@
 """Readers of OSM XML, GeoJSON features and edit patches, checked on files the tests write."""
 
+import pytest
 import glob
 import json
 import os
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from pathweave.operators import clean as C
 from pathweave.sources import geojson as GJ
-from pathweave.sources.features import read_edit_patches, read_features
+from pathweave.sources.features import collection_features, read_edit_patches, read_features
 from pathweave.sources.osm_xml import read_osm_nodes, read_osm_ways
 from pathweave.sources.tables import SCHEMAS
 
@@ -124,3 +125,35 @@ def test_release_and_catalog_round_trip_through_geojson(spark, small):
     polygons = regions.filter(F.col("geometry_type") == "Polygon").collect()
     assert polygons
     assert all(r["rings"][0][0] == r["rings"][0][-1] for r in polygons)
+
+
+def test_one_large_collection_is_shared_out_over_tasks(spark, tmp_path):
+    def feature(i, **first):
+        # The name is made up to look like the start of a feature.
+        geometry = None if i % 7 == 0 else {"type": "Point", "coordinates": [i, i / 2]}
+        return {**first, "type": "Feature", "geometry": geometry, "properties": {"id": i, "name": '{"type":"Feature", "é"'}}
+
+    def write(name, features, **style):
+        (tmp_path / name).write_text(json.dumps({"type": "FeatureCollection", "crs": {"type": "name", "properties": {"name": "x"}}, "features": features}, ensure_ascii=False, **style))
+
+    write("a.json", [feature(i) for i in range(3000)], separators=(",", ":"))
+    fields = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    former = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        rows = collection_features(spark, str(tmp_path / "a.json"), fields)
+        assert rows.rdd.getNumPartitions() > 5
+        assert sorted(r["p"]["id"] for r in rows.collect()) == list(range(3000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", former)
+    # Other ways to write features, in the same folder.
+    write("b.json", [feature(i) for i in range(3000, 3100)], indent=1)
+    write("c.json", [])
+    got = read_features(spark, str(tmp_path), fields).collect()
+    assert sorted(r["id"] for r in got) == list(range(3100))
+    assert all((r["point"] is None) == (r["id"] % 7 == 0) and r["name"] == '{"type":"Feature", "é"' for r in got)
+    write("d.json", [feature(i, id=i) for i in range(50)])
+    assert read_features(spark, str(tmp_path / "d.json"), fields).count() == 50
+    (tmp_path / "e.json").write_text('{"type":"FeatureCollection","features":[{"type":"Feature","properties":{"id":1}}, { "type":"Feature","properties":{"id":2}}]}')
+    with pytest.raises(Exception, match="begin in different ways"):
+        read_features(spark, str(tmp_path / "e.json"), fields).collect()
