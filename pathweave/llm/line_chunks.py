@@ -4,12 +4,14 @@ Every two neighboring lines with words are a passage, so a repeated run of
 lines is found whole, however short it is and whatever stands beside it.  A
 long line, and the only line of a text, are passages of their own.  Passages
 are known by a cryptographic digest; all but the first occurrence of each are
-removed.  Everything is built from DataFrame functions.
+removed, unless the run of lines they make has only a few words: closing
+brackets, refrains and short answers belong to the text they stand in.
+Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathweave.llm.columns import WORD, let, whole_row
@@ -17,7 +19,10 @@ from pathweave.session import cut_lineage
 
 
 def line_chunks(text: Column, long_line: int = 50) -> Column:
-    """The removable passages of a text: ``array<struct<start, length, hash>>`` in lines from 1.
+    """The removable passages of a text: ``array<struct<start, length, hash, words, after, total>>`` in lines from 1.
+
+    ``words`` and ``after`` are the words of its first and its second line,
+    ``total`` those of the text.
 
     Each line with words makes one with the next such line; blank lines
     between them belong to it.  A line of ``long_line`` words or more is also
@@ -28,28 +33,48 @@ def line_chunks(text: Column, long_line: int = 50) -> Column:
     def digest(*parts: Column) -> Column:
         return F.substring(F.unhex(F.sha2(F.concat_ws("\n", *parts), 256)), 1, 16)
 
-    def passages(lines: Column) -> Column:
+    def chunk(line: Column, length: Column, digested: Column, after: Column, total: Column) -> Column:
+        fields = {"start": line["at"], "length": length, "hash": digested, "words": line["words"], "after": after, "total": total}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def passages(text: Column) -> Column:
+        lines, total, one, none = text["lines"], text["total"], F.lit(1), F.lit(0)
+
         def pair(line: Column, i: Column) -> Column:
             after = F.get(lines, i + 1)
-            alone = F.when(F.size(lines) == 1, F.struct(line["at"].alias("start"), F.lit(1).alias("length"), digest(F.lit(""), line["line"], F.lit("")).alias("hash")))
-            return F.when(after.isNotNull(), F.struct(line["at"].alias("start"), (after["at"] - line["at"] + 1).alias("length"), digest(line["line"], after["line"]).alias("hash"))).otherwise(alone)
+            alone = F.when(F.size(lines) == 1, chunk(line, one, digest(F.lit(""), line["line"], F.lit("")), none, total))
+            return F.when(after.isNotNull(), chunk(line, after["at"] - line["at"] + 1, digest(line["line"], after["line"]), after["words"], total)).otherwise(alone)
 
         long_ones = F.filter(lines, lambda x: x["words"] >= long_line)
-        return F.concat(F.array_compact(F.transform(lines, pair)), F.transform(long_ones, lambda x: F.struct(x["at"].alias("start"), F.lit(1).alias("length"), digest(x["line"]).alias("hash"))))
+        return F.concat(F.array_compact(F.transform(lines, pair)), F.transform(long_ones, lambda x: chunk(x, one, digest(x["line"]), none, total)))
 
     counted = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(x.alias("line"), (i + 1).alias("at"), F.regexp_count(x, F.lit(WORD)).alias("words")))
-    return let(F.filter(counted, lambda x: x["words"] > 0), passages)
+
+    def summed(lines: Column) -> Column:
+        return F.struct(lines.alias("lines"), F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"]).alias("total"))
+
+    return let(let(F.filter(counted, lambda x: x["words"] > 0), summed), passages)
 
 
-def repeated_chunks(docs: DataFrame, key: str = "key", text: str = "text", **sizes: int) -> DataFrame:
+def repeated_chunks(docs: DataFrame, key: str = "key", text: str = "text", least_words: int = 20, **sizes: int) -> DataFrame:
     """Passages that repeat an earlier one: ``key``, ``start`` and ``length``.
 
     ``key`` orders the documents; the first occurrence of a passage stays.
+    So do runs of repeated lines with fewer than ``least_words`` words in all,
+    unless they are the whole text.
     """
     places = cut_lineage(docs.select(F.col(key).alias("key"), F.explode(line_chunks(F.col(text), **sizes)).alias("chunk")).select("key", "chunk.*"))
     place = F.struct("key", "start")
     first = places.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return places.join(first, "hash").where(place != F.col("first")).select("key", "start", "length")
+    repeated = places.join(first, "hash").where(place != F.col("first")).withColumn("end", F.col("start") + F.col("length") - 1)
+    in_text = Window.partitionBy("key").orderBy("start", "length")
+    before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    repeated = repeated.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    # The second line counts where no further passage starts with it.
+    last = F.coalesce(F.lead("start").over(in_text) != F.col("end"), F.lit(True))
+    repeated = repeated.select("*", F.sum("opens").over(in_text).alias("run"), (F.col("words") + F.when(last, F.col("after")).otherwise(0)).alias("own"))
+    in_run = F.sum("own").over(Window.partitionBy("key", "run"))
+    return repeated.withColumn("in_run", in_run).where(F.col("in_run") >= F.least(F.lit(least_words), "total")).select("key", "start", "length")
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **sizes: int) -> DataFrame:

@@ -74,3 +74,11 @@ def test_short_passages_go_whole_between_other_lines(documents):
     rows = _clean(documents(*[(i, "\n".join(t)) for i, t in enumerate(texts)]))
     for i, lines in enumerate(texts):
         assert rows[i]["text"].split("\n") == (lines if i < len(passages) else [lines[0], lines[-1]])
+
+
+def test_short_repeats_inside_other_texts_stay(documents):
+    code = "def one():\n  if a {\n    b = 1\n  }\n}\n\ndef two():\n  if c {\n    d = 2\n  }\n}"
+    answers = "Are you in?\nYes.\nNo.\nWell then?\nYes.\nNo."
+    rows = _clean(documents((1, code), (2, answers), (3, "x = 5\n" + code.split("\n\n")[0]), (4, answers)))
+    assert rows[1]["text"] == code and rows[2]["text"] == answers and rows[3]["n_removed"] == 0
+    assert rows[4]["text"] == ""
