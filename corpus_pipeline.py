@@ -21,8 +21,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts line runs that an earlier document holds; documents with nothing else go."""
-    cleaned = line_chunks.remove_repeated_chunks(docs).where("n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+    """Cuts line runs that an earlier document holds.
+
+    A document that keeps less than a fifth of its words goes whole: it is a
+    copy of others, and what is left of it are scraps.
+    """
+    cleaned = line_chunks.remove_repeated_chunks(docs)
+    left, before = count_words(F.col("text")), count_words(F.col("document.text"))
+    cleaned = cleaned.where((F.col("n_removed") == 0) | (5 * left >= before) & (left > 0))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[new[c].alias(c) if c in new else F.col(f"document.`{c}`") for c in docs.columns])
 
