@@ -1,11 +1,11 @@
 """Readers of OSM XML, GeoJSON features and edit patches, checked on files the tests write."""
 
-import pytest
 import glob
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
