@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from pathweave.llm import site_style as style
@@ -28,6 +30,7 @@ def test_only_the_article_is_left():
         ("<div title='a > b'>x</div><!-- never closed <p>y", "x"),
         ("<p>a</p>" * 3 + "<script>var x", "a a a"),
         ("<nav>menu<p>more</nav>rest", "rest"),
+        ("<p>Before</p><svg class=i /><p>After</p><svg viewBox='0 0'><path d='M0'/><text>x</text></svg>end", "Before After end"),
         ("<" * 5000 + "a \"" * 5000, "<" * 5000 + 'a "' * 5000),
     ],
 )
@@ -77,3 +80,32 @@ def test_site_boxes_in_articles_go_and_text_beside_a_teaser_stays(spark):
 )
 def test_names_alone_do_not_remove_the_story(page, expected):
     assert text(page) == expected
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<form id=aspnetForm><article>The story</article><div><label>Name</label> Send</div></form>", "The story Send"),
+        ("<form id=aspnetForm><p>A long story without an article</p></form><p>More</p>", "A long story without an article More"),
+        ("<article>Short</article><form><p>Subscribe to our long letters, which come every week</p></form>", "Short"),
+        ("<article>The story<form><p>Subscribe</p></form></article>", "The story"),
+    ],
+)
+def test_forms_are_judged_by_what_they_hold(page, expected):
+    assert text(page) == expected
+
+
+def test_time_grows_with_the_length_of_deeply_nested_pages():
+    page = "".join(f"<div class=x{i % 7}>w{i}</i>" for i in range(50_000))
+    started = time.process_time()
+    blocks = style.page_blocks(page)
+    assert len(style.style_nodes(blocks)) == 50_000
+    assert style.main_text(blocks, {}).split() == [f"w{i}" for i in range(50_000)]
+    assert time.process_time() - started < 20
+
+
+def test_the_more_pages_repeat_a_box_the_less_important_it_is(spark):
+    rows = [(n, i, f"https://site{n}.example/{i}", f"<div class=box>Call us</div><p>Story {i}</p>") for n in (2, 4, 8, 16) for i in range(n)]
+    pages = spark.createDataFrame(rows, "n int, page_id int, url string, html string")
+    low = {r["host"]: min(x["importance"] for x in r["styles"]) for r in style.unimportant_styles(pages).collect()}
+    assert 1 < low["site4.example"] < 1.6 and low["site16.example"] < low["site8.example"] < 1
