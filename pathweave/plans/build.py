@@ -222,21 +222,20 @@ def build_osm_campus_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_surveyed_network(spark: SparkSession, folder: str, flat_below: float = 1.0, limit: float = 0.99) -> DataFrame:
     """Surveyed sidewalks and crossings repaired into a routable network with inclines."""
-    snapped = cut_lineage(survey.snap_line_ends(spark, folder))
-    meta = survey.crossings_m(spark, folder).filter(F.col("kind") == "crossing").select("survey_id", "part", "region", "marked").dropDuplicates(["survey_id", "part"])
+    surveyed = survey.crossings_m(spark, folder)
+    pieces = survey.noded_pieces(spark, folder, surveyed)
+    snapped = cut_lineage(survey.snap_ends(pieces, surveyed))
+    meta = surveyed.filter(F.col("kind") == "crossing").select("survey_id", "part", "region", "marked").dropDuplicates(["survey_id", "part"])
     walks_meta = survey.survey_sidewalks(spark, folder).select(
         "survey_id", "part", "region", "street_name", "surface", "width", "side"
     ).dropDuplicates(["survey_id", "part"])
     walk_lines = snapped.filter(F.col("kind") == "sidewalk").join(walks_meta, ["survey_id", "part"])
     # Sidewalk links come with the crossing layer but are sidewalks.
-    links = survey.crossings_m(spark, folder).filter(F.col("kind") != "crossing").select("survey_id", "part", "region").distinct()
+    links = surveyed.filter(F.col("kind") != "crossing").select("survey_id", "part", "region").distinct()
     walk_lines = walk_lines.unionByName(snapped.filter(F.col("kind") == "crossing").join(links, ["survey_id", "part"]), allowMissingColumns=True)
     samples = PE.junction_samples_m(spark, folder)
     z = end_elevations(walk_lines.select("survey_id", "part", "piece", "region", "geometry"), ["survey_id", "part", "piece"], samples)
-    flatten = survey.flatten_flags(
-        survey.noded_pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region", "length"),
-        survey.crossings_m(spark, folder),
-    )
+    flatten = survey.flatten_flags(pieces, surveyed)
     walk_lines = walk_lines.join(z, ["survey_id", "part", "piece"], "left").join(flatten, ["survey_id", "part", "piece"], "left")
     incline = F.when(F.coalesce(F.col("flatten"), F.lit(False)) | (F.col("length") < flat_below), F.lit(0.0)).otherwise(
         SF.incline(F.col("z0"), F.col("z1"), F.col("length"), limit=limit)

@@ -133,10 +133,15 @@ def crossings_m(spark: SparkSession, folder: str) -> DataFrame:
 
 def node_survey_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sidewalk pieces split again where crossing lines end on them."""
-    pieces = _pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region")
+    return split_at_crossing_ends(_pieces(spark, folder), crossings_m(spark, folder))
+
+
+def split_at_crossing_ends(pieces: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Sidewalk pieces in meters, split where the crossing lines end on them."""
+    pieces = pieces.select("survey_id", "part", "piece", "geometry", "region")
     keyed = pieces.withColumn("_pk", F.struct("survey_id", "part", "piece"))
     # Sidewalk ends lie on a 0.1 m grid, so crossing ends are compared on it too.
-    ends = SV.line_ends(crossings_m(spark, folder), SIDEWALK_KEY).select(
+    ends = SV.line_ends(crossings, SIDEWALK_KEY).select(
         F.col("survey_id").alias("c_sid"), F.col("part").alias("c_part"), "is_start", "region",
         G.point(G.rnd(F.col("point.x"), 1), G.rnd(F.col("point.y"), 1)).alias("point"),
     )
@@ -182,16 +187,24 @@ def snap_line_ends(spark: SparkSession, folder: str) -> DataFrame:
     Sidewalk pieces are also split where crossings end on them, so that those
     crossings end exactly on a piece's end.  This is the repaired network.
     """
-    pieces = noded_pieces(spark, folder).select("survey_id", "part", "piece", "geometry", "region")
-    lines, ends = _ends_of(pieces, crossings_m(spark, folder))
+    crossings = crossings_m(spark, folder)
+    return snap_ends(noded_pieces(spark, folder, crossings), crossings)
+
+
+def snap_ends(pieces: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Sidewalk pieces and crossing lines with ends moved to their cluster mean."""
+    lines, ends = _ends_of(pieces.select("survey_id", "part", "piece", "geometry", "region"), crossings)
     clusters = SV.cluster_ends(ends, END_MEMBER, slack=1e-6)
     snapped = SV.snap_to_cluster_means(lines, ends, clusters, END_MEMBER, ["kind", "survey_id", "part", "piece"])
     return snapped.select("kind", "survey_id", "part", "piece", "geometry", "length")
 
 
-def noded_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Sidewalk pieces split where sidewalks meet and where crossings end on them, numbered per part."""
-    noded = node_survey_lines(spark, folder)
+def noded_pieces(spark: SparkSession, folder: str, crossings: DataFrame | None = None) -> DataFrame:
+    """Sidewalk pieces split where sidewalks meet and where crossings end on them, numbered per part.
+
+    ``crossings`` are the crossing lines in meters, if the caller has them.
+    """
+    noded = split_at_crossing_ends(_pieces(spark, folder), crossings_m(spark, folder) if crossings is None else crossings)
     order = Window.partitionBy("survey_id", "part").orderBy("piece", "sub_piece")
     return cut_lineage(
         noded.select(

@@ -48,6 +48,11 @@ def lines_of(coordinates: Column) -> Column:
     return F.transform(F.from_json(coordinates, "array<array<array<double>>>"), lambda ln: F.transform(ln, _pt))
 
 
+def polygons_of(coordinates: Column) -> Column:
+    polygons = F.from_json(coordinates, "array<array<array<array<double>>>>")
+    return F.transform(polygons, lambda rings: F.transform(rings, lambda ring: F.transform(ring, _pt)))
+
+
 def feature_lines(spark: SparkSession, path: str, properties: T.DataType) -> DataFrame:
     """``g``, ``p`` and ``file`` of the features of text files with one feature per line.
 

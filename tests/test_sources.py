@@ -13,6 +13,7 @@ from pathweave.operators import clean as C
 from pathweave.sources import geojson as GJ
 from pathweave.sources.features import collection_features, read_edit_patches, read_features
 from pathweave.sources.osm_xml import read_osm_nodes, read_osm_ways
+from pathweave.sources.projected import read_projected_points, read_projected_polygons
 from pathweave.sources.tables import SCHEMAS
 
 OSM = """<?xml version="1.0" encoding="UTF-8"?>
@@ -76,6 +77,39 @@ def test_geojson_round_trip(spark):
     assert got == [(1, "a", [(1.5, 2.0), (3.0, 4.25)], "LineString"), (2, None, [(-1.0, 0.5), (0.0, 0.0)], "LineString")]
 
 
+def test_a_large_collection_among_others_is_written_by_several_tasks(spark):
+    region = F.when(F.col("id") % 5 < 3, "big").when(F.col("id") % 5 == 3, "b c/d").when(F.col("id") % 2 == 0, "")
+    rows = spark.range(4000).select(region.alias("region"), F.when(region == "big", 32610).alias("epsg"), F.col("id"))
+    point = GJ.point_geometry(F.struct(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("y")))
+    out = os.path.join(tempfile.mkdtemp(prefix="collections-"), "out")
+    # Spark would put so few rows in one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    GJ.write_collections(rows.select("region", "epsg", GJ.feature_json(point, [F.col("id")]).alias("feature")), ["region"], out)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folders = sorted(glob.glob(f"{out}/region=*"))
+    found = {}
+    for folder in folders:
+        parts = sorted(glob.glob(f"{folder}/part-*"))
+        collection = json.loads("".join(open(part).read() for part in parts))
+        ids = [f["properties"]["id"] for f in collection["features"]]
+        assert ids == sorted(ids)
+        found[ids[0]] = (len(parts) > 1, len(ids), "crs" in collection)
+    assert found == {0: (True, 2400, True), 3: (found[3][0], 800, False), 4: (found[4][0], 800, False)}
+    fields = T.StructType([T.StructField("id", T.LongType())])
+    x = {r["id"]: r["geometry"]["x"] for r in read_projected_points(spark, f"{out}/*", fields).collect()}
+    # Only the collection that names a zone is in meters.
+    assert len(x) == 4000 and x[3] == 3.0 and all(-128 < x[i] < -127 for i in range(4000) if i % 5 < 3)
+
+
+def test_polygons_of_a_layer_become_rows_with_rings(spark):
+    ring, hole = [[0, 0], [4, 0], [4, 4], [0, 0]], [[1, 1], [2, 1], [2, 2], [1, 1]]
+    shapes = [("Polygon", [ring, hole]), ("MultiPolygon", [[ring], [hole]]), ("MultiPolygon", []), ("Polygon", [[[0, None]]]), ("Point", [1, 2])]
+    lines = [json.dumps({"type": "Feature", "geometry": {"type": t, "coordinates": c}, "properties": {"k": i}}) for i, (t, c) in enumerate(shapes)]
+    path = _write("\n".join(lines), "polygons.json")
+    back = read_projected_polygons(spark, path, T.StructType([T.StructField("k", T.LongType())])).collect()
+    assert sorted((r["k"], [len(x) for x in r["geometry"]], r["geometry"][0][1]["x"]) for r in back) == [(0, [4, 4], 4.0), (1, [4], 2.0), (1, [4], 4.0)]
+
+
 def test_points_and_multilines_one_per_line(spark):
     lines = [
         {"type": "Feature", "geometry": {"type": "Point", "coordinates": [1.0, 2.0]}, "properties": {"k": 1}},
