@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
 from pathweave.llm.words import Words, as_bytes, mix, text_groups
 
@@ -112,12 +113,8 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array([row.tobytes().hex() for row in samples], pa.string())
 
 
-@F.arrow_udf(DoubleType())
-def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
+def likeness(one: str | Column, other: str | Column) -> Column:
     """Share of equal samples of two fingerprints, an estimate of the similarity; null if one is null."""
-
-    def read(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(bytes.fromhex("".join(column.fill_null("0" * DIGITS * SAMPLES).to_pylist())), dtype=np.uint16).reshape(-1, SAMPLES)
-
-    shares = (read(one) == read(other)).mean(axis=1)
-    return pa.array(shares, mask=np.asarray(one.is_null()) | np.asarray(other.is_null()))
+    samples = [F.regexp_extract_all(fingerprint, F.lit("." * DIGITS), F.lit(0)) for fingerprint in (one, other)]
+    equal = F.filter(F.zip_with(*samples, lambda a, b: a == b), lambda same: same)
+    return F.array_size(equal) / F.lit(float(SAMPLES))
