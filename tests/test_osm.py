@@ -2,7 +2,11 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from pathweave.operators import osm as O
+from pathweave.plans import osm as PO
+from pathweave.sources.tables import SCHEMAS
 from tests.conftest import line
 
 TS = datetime.datetime(2020, 1, 1)
@@ -68,3 +72,20 @@ def test_layer_tags_with_leading_zeros(spark):
     values = {"0000000001": 1, "-05": -5, "6": None, "1.0": None, "0": 0, "": None, "99999999999999999999": None}
     tags = spark.createDataFrame([({"layer": v},) for v in values], "tags map<string,string>")
     assert [r["layer"] for r in tags.select(*normalized_path_columns(tags["tags"])).collect()] == list(values.values())
+
+
+def test_path_edges_do_not_read_the_landed_tables_again(spark, tmp_path):
+    nodes = nodes_df(spark, [(i, 1, True, i / 1000, 0.0, None) for i in range(1, 5)]).select(
+        "*", F.lit(1).cast("long").alias("changeset"), F.lit(1).cast("long").alias("uid"), F.lit("u").alias("user")
+    )
+    ways = spark.createDataFrame(
+        [(7, 1, 1, 1, "u", TS, [1, 2, 3], {"highway": "footway"}, "r"), (8, 1, 1, 1, "u", TS, [2, 4], {"highway": "steps"}, "r")],
+        SCHEMAS["osm_ways"],
+    )
+    nodes.write.parquet(f"{tmp_path}/osm_nodes.parquet")
+    ways.write.parquet(f"{tmp_path}/osm_ways.parquet")
+    edges = PO.osm_path_edges(spark, str(tmp_path))
+    assert not [f for f in edges.inputFiles() if str(tmp_path) in f]
+    assert sorted((r["way_id"], r["piece"], r["subclass"]) for r in edges.collect()) == [
+        (7, 0, "footway"), (7, 1, "footway"), (8, 0, "steps"),
+    ]
