@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from pathweave.operators import drawing as D
 from pathweave.operators import streets as S
+from pathweave.plans import city
 
 
 def _grid(spark, with_walks=True):
@@ -118,3 +119,24 @@ def test_straighten_moves_only_the_corner_facing_a_straight_neighbor(spark):
     row = D.straighten_t_crossings(crossings, hedges, lines).collect()[0]
     assert [(p["x"], p["y"]) for p in row["geometry"]] == [(5.0, 5.0), (5.0, -3.0)]
     assert row["straightened"] is True
+
+
+def test_straightened_crossings_build_the_street_graph_once(spark, monkeypatch):
+    # A street from west to east with a third one to the north; sidewalks 5 m beside the first two.
+    ends = {1: (-50.0, 0.0), 2: (50.0, 0.0), 3: (0.0, 50.0)}
+    streets = spark.createDataFrame(
+        [(k, k, [{"x": 0.0, "y": 0.0}, {"x": x, "y": y}], "r") for k, (x, y) in ends.items()],
+        "objectid long, pkey long, geometry array<struct<x:double,y:double>>, region string",
+    )
+    walks = [(10 * k + side, k, 5.0 * turn * (1 if k == 2 else -1), [{"x": x / 10, "y": 5.0 * turn}, {"x": x, "y": 5.0 * turn}])
+             for k, (x, _) in ends.items() if k < 3 for side, turn in ((1, 1), (2, -1))]
+    offsets = spark.createDataFrame([(p, p, k, o) for p, k, o, _ in walks], "objectid long, pkey long, streets_pkey long, offset double")
+    lines = spark.createDataFrame([(p, g) for p, _, _, g in walks], "pkey long, geometry array<struct<x:double,y:double>>")
+    built = []
+    monkeypatch.setattr(city, "streets", lambda spark, folder: streets)
+    monkeypatch.setattr(city, "streets_m", lambda spark, folder: built.append("streets") or streets)
+    monkeypatch.setattr(city, "infer_sidewalk_offsets", lambda spark, folder: built.append("offsets") or offsets)
+    monkeypatch.setattr(city, "sidewalk_lines_m", lambda spark, folder: built.append("lines") or lines)
+    rows = {(r["edge_id"], r["forward"]) for r in city.straighten_t_crossings(spark, "").collect()}
+    assert sorted(built) == ["lines", "offsets", "streets"]
+    assert rows == {(1, True), (2, True), (3, True)}
