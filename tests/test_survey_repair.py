@@ -116,3 +116,16 @@ def test_lines_that_share_an_end_vertex_meet_there(spark):
     pairs = spark.createDataFrame(rows, f"s {segment}, t {segment}, x double, y double")
     met = pairs.select("x", "y", _segment_meeting(F.col("s"), F.col("t")).alias("met")).collect()
     assert all(r["met"]["kind"] == 1 and (r["met"]["x"], r["met"]["y"]) == (r["x"], r["y"]) for r in met)
+
+
+def test_snapping_reads_clustered_ends_once(spark, tmp_path):
+    keys = ["kind", "survey_id", "part", "piece"]
+    rows = [("sidewalk", 1, 0, 0, line((0, 0), (10, 0)), "r"), ("sidewalk", 2, 0, 0, line((10.06, 0), (20, 0)), "r")]
+    lines = spark.createDataFrame(rows, "kind string, survey_id long, part int, piece int, geometry array<struct<x:double,y:double>>, region string")
+    SV.line_ends(lines, keys).write.parquet(f"{tmp_path}/ends")
+    ends = spark.read.parquet(f"{tmp_path}/ends")
+    member = keys + ["is_start"]
+    snapped = SV.snap_to_cluster_means(lines, ends, SV.cluster_ends(ends, member), member, keys)
+    assert not [f for f in snapped.inputFiles() if str(tmp_path) in f]
+    got = {r["survey_id"]: [round(p["x"], 9) for p in r["geometry"]] for r in snapped.collect()}
+    assert got == {1: [0.0, 10.03], 2: [10.03, 20.0]}
