@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathweave.functions import geometry as G
@@ -15,20 +15,39 @@ def _node(p: Column, digits: int) -> Column:
     return G.point(G.rnd(p["x"], digits) + F.lit(0.0), G.rnd(p["y"], digits) + F.lit(0.0))
 
 
-def with_islands(pieces: DataFrame, island: str, total: str) -> DataFrame:
-    """Adds the smallest ``way_id`` and the total length of all pieces connected to each piece.
+def joined_groups(pieces: DataFrame, group: str) -> DataFrame:
+    """``member`` and ``component``: the smallest group connected to each group of pieces.
 
-    Pieces (``u``, ``v``, ``way_id``, ``length``) are connected where they
-    share a node.  Lengths have one decimal and are added exactly.  One island
-    may hold most pieces: its totals are added partially before they are
-    shuffled, and adaptive execution splits its part of the last join.
+    Groups are numbers.  They are connected where their pieces (``u``, ``v``)
+    share a node.  Groups without another one next to them are left out.
     """
-    nodes = connected_components(pieces, "u", "v").select(F.col("node").alias("u"), "component")
-    placed = cut_lineage(pieces.join(nodes, "u"))
-    islands = placed.groupBy("component").agg(
-        F.min("way_id").alias(island), F.sum(F.col("length").cast("decimal(18,1)")).cast("double").alias(total)
+    ends = pieces.select(F.col(group).alias("a"), F.explode(F.array("u", "v")).alias("node"))
+    links = ends.select("a", F.min("a").over(Window.partitionBy("node")).alias("b")).where("a <> b").distinct()
+    return connected_components(cut_lineage(links)).withColumnRenamed("node", "member")
+
+
+def with_islands(pieces: DataFrame) -> DataFrame:
+    """Adds to each piece its island and the lengths that can be reached from it, with and without barriers.
+
+    ``pieces`` is a stored table with a distinct ``number`` per row.  Pieces
+    free of steps are connected first; only their groups, few against the
+    pieces, are then connected across barriers.  An island is named by its
+    smallest ``way_id``.  Lengths have one decimal and are added exactly.
+    """
+    free = joined_groups(pieces.where("step_free"), "number")
+    grouped = cut_lineage(
+        pieces.join(free, pieces["number"] == free["member"], "left")
+        .withColumn("group", F.coalesce("component", "number")).drop("number", "member", "component")
+    )
+    length = F.col("length").cast("decimal(18,1)")
+    groups = grouped.groupBy("group").agg(
+        F.min("way_id").alias("island"), F.sum(length).alias("total"), F.sum(F.when(F.col("step_free"), length)).cast("double").alias("step_free_length")
     )
-    return placed.join(islands, "component").drop("component")
+    across = joined_groups(grouped, "group")
+    groups = cut_lineage(groups.join(across, groups["group"] == across["member"], "left").withColumn("component", F.coalesce("component", "group")))
+    islands = groups.groupBy("component").agg(F.min("island").alias("island"), F.sum("total").cast("double").alias("island_length"))
+    reach = groups.select("group", "component", "step_free_length").join(islands, "component").drop("component")
+    return grouped.join(reach, "group").drop("group")
 
 
 def routing_graph(edges: DataFrame, digits: int = 9) -> DataFrame:
@@ -45,16 +64,14 @@ def routing_graph(edges: DataFrame, digits: int = 9) -> DataFrame:
     pieces = cut_lineage(
         usable.select(
             "way_id", "piece", "length", _node(G.first_point(g), digits).alias("u"), _node(G.last_point(g), digits).alias("v"),
-            (~barrier).alias("step_free"),
+            (~barrier).alias("step_free"), F.monotonically_increasing_id().alias("number"),
         )
     )
-    free = with_islands(pieces.where("step_free"), "free_island", "step_free_length").select("way_id", "piece", "step_free_length")
-    whole = with_islands(pieces, "island", "island_length").join(free, ["way_id", "piece"], "left")
     directions = F.array(
         F.struct(F.lit(True).alias("forward"), F.col("u").alias("a"), F.col("v").alias("b")),
         F.struct(F.lit(False).alias("forward"), F.col("v").alias("a"), F.col("u").alias("b")),
     )
-    return whole.select("*", F.inline(directions)).select(
+    return with_islands(pieces).select("*", F.inline(directions)).select(
         "way_id", "piece", "forward", F.col("a.x").alias("u_x"), F.col("a.y").alias("u_y"),
         F.col("b.x").alias("v_x"), F.col("b.y").alias("v_y"), "length",
         "island", "island_length", "step_free", "step_free_length",

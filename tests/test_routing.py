@@ -8,6 +8,16 @@ def _rows(graph):
     return sorted(tuple(r) for r in graph.select(*columns).collect())
 
 
+def test_pieces_with_equal_keys_give_two_rows_each(spark):
+    rows = [(1, 0, [(x, 0.0), (x + 1.0, 0.0)], 2.0, "footway", None) for x in (0.0, 5.0)]
+    assert [r[3:] for r in _rows(routing_graph(spark.createDataFrame(rows, SCHEMA)))] == [
+        (1.0, 0.0, 1, 2.0, True, 2.0),
+        (6.0, 5.0, 1, 2.0, True, 2.0),
+        (0.0, 1.0, 1, 2.0, True, 2.0),
+        (5.0, 6.0, 1, 2.0, True, 2.0),
+    ]
+
+
 def test_steps_and_raised_kerbs_cut_the_step_free_reach(spark):
     rows = [
         (1, 0, [(0.0, 0.0), (1.0, 0.0)], 10.0, "footway", None),
